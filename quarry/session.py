@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def local_session(app: str = "quarry", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and examples (the UI is off)."""
-    return (
+    spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -23,6 +23,8 @@ def local_session(app: str = "quarry", cores: int = 8, shuffle_partitions: int =
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+    ship_package(spark)
+    return spark
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,3 +48,31 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/quarry/{purpose}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: dict[int, str] = {}
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    The package folder is zipped once per process into a new temporary
+    folder and registered with ``addPyFile``, which distributes it to every
+    executor.  Installed deployments do not need this.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="quarry-pkg-"), "quarry.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _dirs, names in os.walk(pkg):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(root, n)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(out)
+    _SHIPPED[id(sc)] = out
