@@ -67,3 +67,94 @@ def flag_sensitive_tokens(tokens: DataFrame) -> DataFrame:
         tokens.select("token_id", "media_id", "t", "bbox", screen_rules(F.col("text")).alias("rules"))
         .where(F.size("rules") > 0)
     )
+
+
+def blur_plan(tokens: DataFrame, radius: float = 0.6) -> DataFrame:
+    """Every sensitive screen-text box within ``radius`` seconds of each sampled frame.
+
+    A band join: boxes are replicated to the neighbouring time buckets of
+    width ``radius`` and equi-joined with frames on ``(media_id, bucket)``,
+    then the exact ``|Δt| <= radius`` test is applied, so no pair outside
+    adjacent buckets is ever formed.
+    """
+    boxes = flag_sensitive_tokens(tokens).select(
+        "media_id", "token_id", F.col("t").alias("box_t"), "bbox"
+    )
+    frames = tokens.select("media_id", F.col("t").alias("frame_t")).distinct()
+    frames = frames.withColumn("bucket", F.floor(F.col("frame_t") / radius))
+    near = boxes.withColumn(
+        "bucket", F.explode(F.sequence(F.floor(F.col("box_t") / radius) - 1, F.floor(F.col("box_t") / radius) + 1))
+    )
+    pairs = frames.join(near, ["media_id", "bucket"])
+    return pairs.where(F.abs(F.col("box_t") - F.col("frame_t")) <= radius).select(
+        "media_id", "frame_t", "token_id", "box_t", "bbox"
+    )
+
+
+def enclosing_box(boxes: Column) -> Column:
+    """[x, y, w, h] of the smallest box holding every [x, y, w, h] box of the array."""
+    xs = F.transform(boxes, lambda b: b[0])
+    ys = F.transform(boxes, lambda b: b[1])
+    x2 = F.transform(boxes, lambda b: b[0] + b[2])
+    y2 = F.transform(boxes, lambda b: b[1] + b[3])
+    x, y = F.array_min(xs), F.array_min(ys)
+    return F.array(x, y, F.array_max(x2) - x, F.array_max(y2) - y).cast("array<int>")
+
+
+def redaction_plan(latest_video: DataFrame, segments: DataFrame, lines: DataFrame) -> DataFrame:
+    """Audio clean-up over each media's length, bleeps and transcript redaction for
+    sensitive speech, and blurs for sensitive screen-text lines.
+
+    ``latest_video``: ``media_id, probe_id, duration``; ``segments``: one row
+    per segment; ``lines``: OCR lines with ``line, boxes, first_token, t``.
+    """
+    empty = F.array().cast("array<string>")
+    no_box = F.lit(None).cast("array<int>")
+    clean = latest_video.select(
+        "media_id",
+        F.lit("audio").alias("track"),
+        F.explode(F.array(F.lit("denoise"), F.lit("declick"))).alias("op"),
+        F.lit(0.0).alias("t0"),
+        F.col("duration").alias("t1"),
+        no_box.alias("bbox"),
+        empty.alias("rules"),
+        F.col("probe_id").alias("ref_id"),
+    )
+    seg = segments.select(
+        "media_id", "segment_id", "t0", "t1", text_rules(F.col("text"), with_literals=False).alias("rules")
+    ).where(F.size("rules") > 0)
+    speech = seg.select(
+        "media_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit("audio").alias("track"), F.lit("bleep").alias("op")),
+                F.struct(F.lit("transcript").alias("track"), F.lit("redact_transcript").alias("op")),
+            )
+        ).alias("a"),
+        "t0",
+        "t1",
+        "rules",
+        "segment_id",
+    ).select(
+        "media_id",
+        F.col("a.track").alias("track"),
+        F.col("a.op").alias("op"),
+        F.col("t0").cast("double").alias("t0"),
+        F.col("t1").cast("double").alias("t1"),
+        no_box.alias("bbox"),
+        "rules",
+        F.col("segment_id").alias("ref_id"),
+    )
+    screen = lines.select(
+        "media_id", "t", "boxes", "first_token", text_rules(F.col("line"), with_literals=False).alias("rules")
+    ).where(F.size("rules") > 0).select(
+        "media_id",
+        F.lit("video").alias("track"),
+        F.lit("blur").alias("op"),
+        F.col("t").alias("t0"),
+        F.col("t").alias("t1"),
+        enclosing_box(F.col("boxes")).alias("bbox"),
+        "rules",
+        F.col("first_token").alias("ref_id"),
+    )
+    return clean.unionByName(speech).unionByName(screen)
