@@ -148,3 +148,48 @@ def search_response_col(c: Column) -> Column:
         return pd.DataFrame(rows, columns=["kind", "text"])
 
     return F.pandas_udf(run, SNIPPETS)(c)
+
+
+def _tree_text(node, out: list[str]) -> None:
+    """Depth-first text of a rich-text tree; paragraphs and headings end with a newline."""
+    if isinstance(node, dict):
+        if node.get("type") == "text":
+            text = node.get("text")
+            if isinstance(text, str):
+                out.append(text)
+        for child in node.get("content") or []:
+            _tree_text(child, out)
+        if node.get("type") in ("paragraph", "heading"):
+            out.append("\n")
+    elif isinstance(node, list):
+        for child in node:
+            _tree_text(child, out)
+
+
+def description_text(payload: str | None) -> str | None:
+    """Plain text of ``fields.description`` in a tracker payload.
+
+    A string is stripped, null or absent gives '', a rich-text tree is
+    flattened depth-first and stripped.  None when the payload is not JSON.
+    """
+    if payload is None:
+        return None
+    try:
+        data = json.loads(payload)
+    except ValueError:
+        return None
+    fields = data.get("fields") if isinstance(data, dict) else None
+    desc = fields.get("description") if isinstance(fields, dict) else None
+    if desc is None:
+        return ""
+    if isinstance(desc, str):
+        return desc.strip()
+    if isinstance(desc, (dict, list)):
+        out: list[str] = []
+        _tree_text(desc, out)
+        return "".join(out).strip()
+    return str(desc).strip()
+
+
+def description_text_col(c: Column) -> Column:
+    return F.pandas_udf(lambda s: _series(description_text, s), "string")(c)

@@ -16,6 +16,8 @@ from quarry.functions.text import null_as_empty, urstrip, ustrip
 from quarry.functions.vectors import is_valid_vector
 from quarry.operators import collection as coll
 from quarry.operators import context, knn
+from quarry.operators.validation import validate_questions, write_quarantine
+from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
 DIM = 64
@@ -40,6 +42,17 @@ def valid_questions(spark: SparkSession, folder: str) -> DataFrame:
     return q.where(F.col("query") != "")
 
 
+def validate_queries(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Every question with stripped text, ``k`` defaulted to 5 and a reject reason.
+
+    Rejected questions are appended to the ``quarantine`` table (a new folder
+    under the shared work root when not given).
+    """
+    checked = validate_questions(read_table(spark, folder, "questions"))
+    write_quarantine(checked, quarantine or new_work_dir(spark, "quarantine/questions"))
+    return checked.select("question_id", "query", "k", "reject_reason")
+
+
 def knn_cosine(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` collection points most similar by cosine, per question vector."""
     return knn.search(points_table(spark, folder), question_vectors(spark, folder), k)
@@ -138,6 +151,7 @@ def cited_context(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [
+    "validate_queries",
     "points_table",
     "question_vectors",
     "valid_questions",
