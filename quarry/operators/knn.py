@@ -102,9 +102,32 @@ def _scorer(block_bc, k: int, metric: str, dim: int, min_score, key: str, vec: s
                             mk &= cols[fk] == fv
                         cache[sig] = mk
                     fmask[:, j] = cache[sig]
-            cells = None
             if cell is not None:
+                # Score each point only against the queries that probe its cell.
                 cells = np.asarray(batch.column(cell).to_numpy(zero_copy_only=False), dtype=np.int64)
+                for c in np.unique(cells):
+                    rows = np.nonzero(cells == c)[0]
+                    qs = np.nonzero(blk.probes[:, c])[0]
+                    if len(qs) == 0:
+                        continue
+                    dots = P[rows] @ blk.vecs[qs].T
+                    denom = pn[rows, None] * blk.norms[None, qs]
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        S = dots / denom
+                    S[~(denom > 0)] = -np.inf
+                    if min_score is not None:
+                        S[S < min_score] = -np.inf
+                    if fmask is not None:
+                        S[~fmask[np.ix_(rows, qs)]] = -np.inf
+                    r, cq = _topk_candidates(S, k)
+                    acc_q.append(qs[cq])
+                    acc_p.append(pids[rows[r]])
+                    acc_s.append(S[r, cq])
+                    held += len(r)
+                if held > 4 * k * m + 100_000:
+                    q, p, s = _reduce(np.concatenate(acc_q), np.concatenate(acc_p), np.concatenate(acc_s), k)
+                    acc_q, acc_p, acc_s, held = [q], [p], [s], len(q)
+                continue
             for lo in range(0, m, _QUERY_BLOCK):
                 hi = min(m, lo + _QUERY_BLOCK)
                 Q = blk.vecs[lo:hi]
@@ -123,9 +146,6 @@ def _scorer(block_bc, k: int, metric: str, dim: int, min_score, key: str, vec: s
                     raise ValueError(metric)
                 if fmask is not None:
                     S[~fmask[:, lo:hi]] = -np.inf
-                if cells is not None:
-                    allowed = blk.probes[lo:hi][:, cells].T
-                    S[~allowed] = -np.inf
                 if metric == "l2":
                     # widen by a relative margin, then rescore candidates exactly
                     kk = min(k + 8, n)
@@ -200,6 +220,8 @@ def search(
     holds every filter entry.  ``point_cell`` and ``query_probes`` restrict
     each query to points in its probed cells.
     """
+    if point_cell and metric != "cosine":
+        raise ValueError("cell-restricted search supports the cosine metric only")
     spark = points.sparkSession
     qkey_type = queries.schema[query_key].dataType
     n_queries = queries.count()

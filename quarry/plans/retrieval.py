@@ -15,7 +15,7 @@ from quarry.functions.fuzzy import token_set_ratio_col
 from quarry.functions.text import null_as_empty, urstrip, ustrip
 from quarry.functions.vectors import is_valid_vector
 from quarry.operators import collection as coll
-from quarry.operators import context, knn
+from quarry.operators import context, ivf, knn
 from quarry.operators.validation import validate_questions, write_quarantine
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
@@ -74,6 +74,42 @@ def parsed_filters(questions: DataFrame) -> DataFrame:
     )
 
 
+def train_ivf_centroids(spark: SparkSession, folder: str, n_centres: int = 16, max_rounds: int = 20) -> DataFrame:
+    """Spherical k-means centres of the collection's unit vectors, with member counts and rounds run."""
+    centres, members, rounds = ivf.train(ivf.unit_points(points_table(spark, folder)), n_centres, max_rounds, DIM)
+    return ivf.centres_frame(spark, centres, members, rounds)
+
+
+def ivf_search(points: DataFrame, queries: DataFrame, k: int = 10, n_centres: int = 16, n_probe: int = 6) -> DataFrame:
+    """Approximate cosine top-``k``: each query scores only the points of its ``n_probe`` nearest cells.
+
+    Scores are exact cosines of the scored pairs; recall depends on
+    ``n_probe`` (all cells gives exact search).
+    """
+    centres, _, _ = ivf.train(ivf.unit_points(points), n_centres, 20, DIM)
+    cells = points.withColumn("_cell", ivf.cell_of(F.col("embedding"), centres))
+    probed = queries.withColumn("_probes", ivf.probe_cells(F.col("query_vec"), centres, n_probe))
+    return knn.search(cells, probed, k, point_cell="_cell", query_probes="_probes", n_cells=len(centres))
+
+
+def knn_approx(spark: SparkSession, folder: str, k: int = 10, n_probe: int = 6) -> DataFrame:
+    """Approximate top-``k`` cosine search through IVF cells, with exact scores."""
+    return ivf_search(points_table(spark, folder), question_vectors(spark, folder), k, n_probe=n_probe)
+
+
+def knn_recall_eval(spark: SparkSession, folder: str, k: int = 10, n_probe: int = 6) -> DataFrame:
+    """Per question, the share of its exact top-``k`` that the approximate search returns; a null-key row holds the mean."""
+    pts = points_table(spark, folder)
+    qs = question_vectors(spark, folder)
+    exact = knn.search(pts, qs, k).select("question_id", "point_id")
+    approx = ivf_search(pts, qs, k, n_probe=n_probe).select("question_id", "point_id", F.lit(1).alias("found"))
+    per_q = exact.join(approx, ["question_id", "point_id"], "left").groupBy("question_id").agg(
+        (F.count("found") / F.count(F.lit(1))).cast("double").alias("recall")
+    )
+    mean = per_q.agg(F.avg("recall").alias("recall")).select(F.lit(None).cast("bigint").alias("question_id"), "recall")
+    return per_q.unionByName(mean)
+
+
 def filtered_search(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
     """Top-``k`` cosine search restricted, before ranking, to points matching the question's filter."""
     qs = parsed_filters(question_vectors(spark, folder))
@@ -158,6 +194,10 @@ __all__ = [
     "knn_cosine",
     "knn_l2",
     "filtered_search",
+    "train_ivf_centroids",
+    "ivf_search",
+    "knn_approx",
+    "knn_recall_eval",
     "route_queries",
     "budget_context",
     "source_list",
