@@ -16,6 +16,7 @@ from quarry.functions.text import null_as_empty, urstrip, ustrip
 from quarry.functions.vectors import is_valid_vector
 from quarry.operators import collection as coll
 from quarry.operators import context, ivf, knn
+from quarry.operators.generation import DEFAULT_PROVIDERS, Provider, complete_col
 from quarry.operators.validation import validate_questions, write_quarantine
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
@@ -186,7 +187,54 @@ def cited_context(spark: SparkSession, folder: str) -> DataFrame:
     return context.cited(qs.select("question_id"), hits)
 
 
+def generate(spark: SparkSession, folder: str, providers: list[Provider] = DEFAULT_PROVIDERS) -> DataFrame:
+    """Complete every question's prompt with the first provider that gives a non-empty reply."""
+    done = render_prompts(spark, folder).withColumn("_c", complete_col(F.col("prompt"), providers))
+    return done.select("question_id", "prompt", "_c.output", "_c.provider", "_c.error")
+
+
+def invalid_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions that cannot be answered, with the reason."""
+    q = read_table(spark, folder, "questions")
+    text = ustrip(null_as_empty(F.col("query")))
+    reason = F.when(text == "", F.lit("blank_query")).when(
+        ~is_valid_vector(F.col("query_vec"), DIM), F.lit("bad_query_vector")
+    )
+    return q.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
+
+
+def answer_questions(
+    spark: SparkSession, folder: str, providers: list[Provider] = DEFAULT_PROVIDERS, out: str | None = None
+) -> DataFrame:
+    """Answer each valid question from its re-ranked, cited context.
+
+    Invalid questions go to ``<out>/quarantine``.  The model is called only
+    for questions with hits; the others get the abstention answer.  Answers
+    are written once to ``<out>/answers`` (so the model is never called twice
+    for a question) and model errors to ``<out>/errors``.
+    """
+    out = out or new_work_dir(spark, "answers")
+    invalid_questions(spark, folder).write.mode("overwrite").parquet(f"{out}/quarantine")
+    qs, hits, _ = reranked_hits(spark, folder)
+    cited = context.cited(qs.select("question_id"), hits)
+    prompts = context.prompts(cited.join(qs.select("question_id", "query"), "question_id"))
+    rows = cited.join(prompts, "question_id")
+    sent = F.when(~F.col("abstained"), F.col("prompt"))
+    rows = rows.withColumn("_c", complete_col(sent, providers))
+    answer = F.when(F.col("abstained"), F.lit(context.ABSTAIN)).otherwise(F.col("_c.output"))
+    rows.select(
+        "question_id", answer.alias("answer"), "context", "used_chunks",
+        F.col("_c.provider").alias("provider"), F.col("_c.error").alias("error"),
+    ).write.mode("overwrite").parquet(f"{out}/answers")
+    stored = spark.read.parquet(f"{out}/answers")
+    stored.where(F.col("error").isNotNull()).select("question_id", "error").write.mode("overwrite").parquet(f"{out}/errors")
+    return stored.select("question_id", "answer", "context", "used_chunks")
+
+
 __all__ = [
+    "generate",
+    "invalid_questions",
+    "answer_questions",
     "validate_queries",
     "points_table",
     "question_vectors",
