@@ -193,3 +193,39 @@ def description_text(payload: str | None) -> str | None:
 
 def description_text_col(c: Column) -> Column:
     return F.pandas_udf(lambda s: _series(description_text, s), "string")(c)
+
+
+REPLY_SUMMARY = "struct<is_object:boolean,tldr:string,bullets:array<string>,voiceover:string>"
+
+
+def reply_summary(text: str | None) -> dict:
+    """Summary fields of a stored model reply that is a strict JSON object.
+
+    ``is_object`` is false when the reply is null or not a JSON object;
+    fields that are absent or of the wrong type are None; non-string
+    bullets are left out.
+    """
+    out = {"is_object": False, "tldr": None, "bullets": None, "voiceover": None}
+    if text is None:
+        return out
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return out
+    if not isinstance(obj, dict):
+        return out
+    out["is_object"] = True
+    if isinstance(obj.get("tldr"), str):
+        out["tldr"] = obj["tldr"]
+    if isinstance(obj.get("bullets"), list):
+        out["bullets"] = [b for b in obj["bullets"] if isinstance(b, str)]
+    if isinstance(obj.get("voiceover"), str):
+        out["voiceover"] = obj["voiceover"]
+    return out
+
+
+def reply_summary_col(c: Column) -> Column:
+    def run(s: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([reply_summary(x) for x in s], columns=["is_object", "tldr", "bullets", "voiceover"])
+
+    return F.pandas_udf(run, REPLY_SUMMARY)(c)
