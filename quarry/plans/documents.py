@@ -78,3 +78,11 @@ def clean_text(spark: SparkSession, folder: str) -> DataFrame:
         textops.para_text(html).alias("para"),
         textops.comparison_key(html).alias("key"),
     )
+
+
+def html_to_markdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page as Markdown-like text, without script or style content."""
+    html = F.col("html")
+    return read_table(spark, folder, "pages").select(
+        "page_id", "url", textops.html_title(html).alias("title"), textops.html_to_markdown(html).alias("markdown")
+    )
