@@ -1,8 +1,10 @@
 """Chunkers: one text row to many chunk rows.
 
-Each chunker is a native expression that builds the array of chunk texts
-for a row, then ``posexplode`` numbers the chunks from 0.  Nothing crosses
-into Python and no shuffle is involved, so chunking runs in the scan stage.
+Each chunker builds the array of chunk texts for a row, then
+``posexplode`` numbers the chunks from 0.  No shuffle is involved, so
+chunking runs in the scan stage.  All chunkers but the token-budget one are
+native expressions; that one runs a tokenizer, which is Python, in Arrow
+batches.
 The order-dependent packers (paragraphs, lines) are ``aggregate`` folds
 over one document's pieces; documents are independent, so the work
 parallelises across rows.
@@ -10,6 +12,9 @@ parallelises across rows.
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,6 +179,10 @@ __all__ = [
     "chunk_paragraphs",
     "chunk_lines",
     "split_sentences",
+    "chunk_tokens",
+    "token_chunks",
+    "token_chunks_col",
+    "word_piece_spans",
     "fixed_windows",
     "char_windows",
     "word_windows",
@@ -183,3 +192,69 @@ __all__ = [
     "sentences",
     "col_or_name",
 ]
+
+
+# ---------------------------------------------------------------- token budgets
+
+_WORD_PIECE = re.compile(r"\w+|[^\w\s]")
+_SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+")
+
+
+def word_piece_spans(text: str) -> list[tuple[int, int]]:
+    """Default tokenizer: words and single punctuation marks, as (start, end) offsets."""
+    return [m.span() for m in _WORD_PIECE.finditer(text)]
+
+
+def token_chunks(text: str | None, max_tokens: int = 200, spans=word_piece_spans) -> list[str]:
+    """Chunks of at most ``max_tokens`` tokens that end at sentence ends where possible.
+
+    Whole sentences are packed greedily; a sentence longer than the budget
+    is cut into budget-sized runs of tokens.  A chunk is the original text
+    from its first token's start to its last token's end.
+    """
+    if not text:
+        return []
+    toks = spans(text)
+    if not toks:
+        return []
+    breaks = [m.start() for m in _SENTENCE_BREAK.finditer(text)]
+    sentences: list[list[tuple[int, int]]] = [[]]
+    b = 0
+    for t in toks:
+        while b < len(breaks) and breaks[b] < t[0]:
+            b += 1
+            if sentences[-1]:
+                sentences.append([])
+        sentences[-1].append(t)
+    out: list[str] = []
+    cur: list[tuple[int, int]] = []
+
+    def close(run):
+        if run:
+            out.append(text[run[0][0] : run[-1][1]])
+
+    for sent in sentences:
+        if len(cur) + len(sent) <= max_tokens:
+            cur += sent
+            continue
+        close(cur)
+        cur = []
+        while len(sent) > max_tokens:
+            close(sent[:max_tokens])
+            sent = sent[max_tokens:]
+        cur = list(sent)
+    close(cur)
+    return out
+
+
+def token_chunks_col(text: Column, max_tokens: int = 200, spans=word_piece_spans) -> Column:
+    """``token_chunks`` as an Arrow-batched column function; ``spans`` may wrap any tokenizer with offsets."""
+
+    def run(s: pd.Series) -> pd.Series:
+        return pd.Series([token_chunks(x, max_tokens, spans) for x in s], dtype=object)
+
+    return F.pandas_udf(run, "array<string>")(text)
+
+
+def chunk_tokens(df: DataFrame, keys: list[str], text: str = "text", max_tokens: int = 200, spans=word_piece_spans) -> DataFrame:
+    return _explode(df, keys, token_chunks_col(F.col(text), max_tokens, spans), "chunk_index", "text")

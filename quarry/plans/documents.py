@@ -42,6 +42,11 @@ def chunk_lines(spark: SparkSession, folder: str) -> DataFrame:
     return chunking.chunk_lines(_docs(spark, folder), ["doc_id"])
 
 
+def chunk_tokens(spark: SparkSession, folder: str, max_tokens: int = 200) -> DataFrame:
+    """Chunks of at most ``max_tokens`` tokens that end at sentence ends where possible."""
+    return chunking.chunk_tokens(_docs(spark, folder), ["doc_id"], max_tokens=max_tokens)
+
+
 def split_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """Sentences split at white space after . ! or ?"""
     return chunking.split_sentences(_docs(spark, folder), ["doc_id"])
