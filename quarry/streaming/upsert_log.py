@@ -1,0 +1,73 @@
+"""An upsert table kept as a log of micro-batch folders plus compacted snapshots.
+
+Each micro-batch writes only its own rows, to ``<root>/log/mb=<batch id>``
+with overwrite, so replaying a batch after a failure rewrites the same
+folder instead of applying it twice, and a batch costs time in proportion
+to its own size, not to the table's.  Readers take the latest snapshot and
+the log folders after it, and keep per key the row with the greatest order
+tuple — a partial aggregation, so late or repeated rows change nothing.
+``compact`` folds the log into a new snapshot so reads stay short.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quarry.operators.collection import pick_per_key
+
+LOG = "log"
+SNAPSHOTS = "snapshots"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _numbered_dirs(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix) and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def append_batch(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under its batch id (idempotent on replay)."""
+    rows.write.mode("overwrite").parquet(f"{root}/{LOG}/mb={batch_id:012d}")
+
+
+def read_current(spark: SparkSession, root: str, key: str | list[str], order: list[str], schema: str) -> DataFrame:
+    """The table: per key, the row with the greatest ``order`` among the snapshot and later log folders."""
+    snaps = _numbered_dirs(spark, f"{root}/{SNAPSHOTS}", "upto=")
+    upto = snaps[-1] if snaps else -1
+    parts = []
+    if snaps:
+        parts.append(spark.read.schema(schema).parquet(f"{root}/{SNAPSHOTS}/upto={upto:012d}"))
+    batches = [b for b in _numbered_dirs(spark, f"{root}/{LOG}", "mb=") if b > upto]
+    if batches:
+        paths = [f"{root}/{LOG}/mb={b:012d}" for b in batches]
+        parts.append(spark.read.schema(schema).parquet(*paths))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return pick_per_key(rows, key, order)
+
+
+def compact(spark: SparkSession, root: str, key: str | list[str], order: list[str], schema: str) -> int | None:
+    """Fold the log into a snapshot up to the newest batch; returns that batch id."""
+    batches = _numbered_dirs(spark, f"{root}/{LOG}", "mb=")
+    if not batches:
+        return None
+    upto = batches[-1]
+    current = read_current(spark, root, key, order, schema)
+    current.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={upto:012d}")
+    return upto
+
