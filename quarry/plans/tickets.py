@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.operators import embedding, knn
 from quarry.operators import tickets as tk
 from quarry.sources.tables import read_table
 
@@ -22,3 +24,29 @@ def ticket_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Four indexable documents per issue from its latest successful fetch."""
     issues = tk.latest_issues(tk.flatten(read_table(spark, folder, "tickets")))
     return tk.sections(issues)
+
+
+def ticket_context(spark: SparkSession, folder: str, k: int = 6, dim: int = 64) -> DataFrame:
+    """Per issue: its sections indexed as documents, searched with ``key title``, and the sources found.
+
+    Sections and queries are embedded with the hashing embedder; each issue's
+    query is searched over every issue's sections, so related issues show up
+    next to the issue's own sections.
+    """
+    issues = tk.latest_issues(tk.flatten(read_table(spark, folder, "tickets")))
+    docs = tk.sections(issues).withColumn("point_id", F.col("source"))
+    pts = embedding.embed_hashed(docs, "text", "embedding", dim)
+    qs = embedding.embed_hashed(
+        issues.select("ticket_id", "key", "title", F.concat_ws(" ", "key", "title").alias("q")), "q", "query_vec", dim
+    )
+    hits = knn.search(pts, qs, k, dim=dim, query_key="ticket_id")
+    found = hits.groupBy("ticket_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", F.col("point_id").alias("source"), F.round("score", 4).alias("score")))).alias("sources")
+    )
+    out = qs.select("ticket_id", "key", "title").join(found, "ticket_id", "left")
+    src = F.coalesce(F.col("sources"), F.array().cast("array<struct<rank:int,source:string,score:double>>"))
+    lines = F.transform(src, lambda x: F.concat(F.lit("- "), x["source"], F.lit(" ("), x["score"].cast("string"), F.lit(")")))
+    return out.select(
+        "key", "title", src.alias("sources"),
+        F.when(F.size(lines) > 0, F.concat(F.lit("Sources:\n"), F.array_join(lines, "\n"))).otherwise(F.lit("Sources:\n(none)")).alias("sources_text"),
+    )
