@@ -26,7 +26,7 @@ def ticket_documents(spark: SparkSession, folder: str) -> DataFrame:
     return tk.sections(issues)
 
 
-def ticket_context(spark: SparkSession, folder: str, k: int = 6, dim: int = 64) -> DataFrame:
+def ticket_context(spark: SparkSession, folder: str, k: int = 5, dim: int = 64) -> DataFrame:
     """Per issue: its sections indexed as documents, searched with ``key title``, and the sources found.
 
     Sections and queries are embedded with the hashing embedder; each issue's

@@ -107,6 +107,6 @@ def test_ticket_context_finds_own_summary(spark, sf_small):
     rows = tickets.ticket_context(spark, sf_small).collect()
     assert len({r.key for r in rows}) == len(rows)
     for r in rows:
-        assert 1 <= len(r.sources) <= 6
+        assert 1 <= len(r.sources) <= 5
         assert [s.rank for s in r.sources] == list(range(1, len(r.sources) + 1))
         assert any(s.source.startswith(f"jira://{r.key}#") for s in r.sources)
