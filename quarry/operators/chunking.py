@@ -35,15 +35,25 @@ def _explode(df: DataFrame, keys: list[str], arr: Column, index: str, text: str)
 
 
 def fixed_windows(text, size: int = 900, step: int = 780) -> Column:
-    """Windows ``text[s, s+size)`` for s = 0, step, … below the length; stripped, empties dropped."""
+    """Windows ``text[s, s+size)`` for s = 0, step, … below the length; stripped, empties dropped.
+
+    The text is cut once, in a single linear regex pass, into ``step``-long
+    blocks; a window is its block plus the start of the blocks after it.
+    Cutting each window with ``substring`` from the start of the text would
+    cost time quadratic in the length for multi-megabyte files.
+    """
     if step <= 0 or size <= 0:
         raise ValueError("size and step must be positive")
     t = null_as_empty(text)
-    n = F.length(t)
-    starts = F.when(n > 0, F.sequence(F.lit(0), n - 1, F.lit(step))).otherwise(
-        F.array().cast("array<int>")
-    )
-    pieces = F.transform(starts, lambda s: ustrip(F.substring(t, s + 1, size)))
+    blocks = F.regexp_extract_all(t, F.lit("(?s).{1,%d}" % step), 0)
+    follow = max(0, -(-(size - step) // step))
+    # Arrays enter the lambdas only as zip_with arguments, so each is built
+    # once per row; an array named inside a lambda would be rebuilt per element.
+    joined = blocks
+    for j in range(1, follow + 1):
+        nxt = F.slice(blocks, j + 1, F.greatest(F.size(blocks), F.lit(1)))
+        joined = F.zip_with(joined, nxt, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    pieces = F.transform(joined, lambda w: ustrip(F.substring(w, 1, size)))
     return F.filter(pieces, lambda p: p != "")
 
 
@@ -104,41 +114,29 @@ def line_cost_chunks(lines: Column, target: int = 800, per_token: int = 8) -> Co
     """Pack lines by a rough token cost ``max(1, len // per_token)``.
 
     A chunk closes after the line whose running cost reaches ``target``.  The
-    fold records only chunk end positions, so long documents stay linear.
+    fold carries the finished chunks, the open buffer and its cost; it names
+    no array but its own accumulator, so each document is one linear pass.
     """
     init = F.struct(
-        F.array().cast("array<int>").alias("ends"), F.lit(0).alias("cost"), F.lit(0).alias("i")
+        F.array().cast("array<string>").alias("chunks"),
+        F.lit(None).cast("string").alias("buf"),
+        F.lit(0).alias("cost"),
     )
 
     def step(acc, line):
         cost = acc["cost"] + F.greatest(F.lit(1), F.floor(F.length(line) / per_token).cast("int"))
-        i = acc["i"] + 1
+        buf = F.when(acc["buf"].isNull(), line).otherwise(F.concat(acc["buf"], F.lit("\n"), line))
         reached = cost >= target
         return F.struct(
-            F.when(reached, F.array_append(acc["ends"], i)).otherwise(acc["ends"]).alias("ends"),
+            F.when(reached, F.array_append(acc["chunks"], buf)).otherwise(acc["chunks"]).alias("chunks"),
+            F.when(reached, F.lit(None).cast("string")).otherwise(buf).alias("buf"),
             F.when(reached, F.lit(0)).otherwise(cost).alias("cost"),
-            i.alias("i"),
         )
 
-    n = F.size(lines)
-
     def finish(acc):
-        ends = acc["ends"]
-        last = F.coalesce(F.try_element_at(ends, F.lit(-1)), F.lit(0))
-        return F.when(last < n, F.array_append(ends, n)).otherwise(ends)
-
-    ends = F.aggregate(lines, init, step, finish)
-    return F.transform(
-        ends,
-        lambda e, j: F.array_join(
-            F.slice(
-                lines,
-                F.when(j == 0, F.lit(1)).otherwise(F.element_at(ends, j) + 1),
-                e - F.when(j == 0, F.lit(0)).otherwise(F.element_at(ends, j)),
-            ),
-            "\n",
-        ),
-    )
+        return F.when(acc["buf"].isNotNull(), F.array_append(acc["chunks"], acc["buf"])).otherwise(acc["chunks"])
+
+    return F.aggregate(lines, init, step, finish)
 
 
 def sentences(text) -> Column:

@@ -9,6 +9,7 @@ see.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,12 +100,12 @@ def ingest_corpus(
     """
     root = root or new_work_dir(spark, "collections/kb")
     per_file = file_chunks(kb_files(spark, folder))
-    pts = embedded(chunk_rows(per_file), dim, model)
-    refused = pts.where(F.col("reject_reason").isNotNull() | ~is_valid_vector(F.col("embedding"), dim))
-    if refused.limit(1).count():
-        refused.write.mode("overwrite").parquet(f"{root}/_reports/refused")
-        pts = pts.where(F.col("reject_reason").isNull() & is_valid_vector(F.col("embedding"), dim))
-    manifest = stored.commit_version(spark, root, pts.select(*CHUNK_COLUMNS, "embedding"), dim, metric)
+    staged = f"{root}/_staging/{uuid.uuid4().hex}"
+    embedded(chunk_rows(per_file), dim, model).write.parquet(staged)
+    pts = spark.read.parquet(staged)
+    ok = F.col("reject_reason").isNull() & is_valid_vector(F.col("embedding"), dim)
+    pts.where(~ok).write.mode("overwrite").parquet(f"{root}/_reports/refused")
+    manifest = stored.commit_version(spark, root, pts.where(ok).select(*CHUNK_COLUMNS, "embedding"), dim, metric)
     current = spark.read.parquet(f"{root}/{manifest['version']}")
     coll.ingest_summary(current).write.mode("overwrite").parquet(f"{root}/_reports/summary")
     no_text_files(per_file).write.mode("overwrite").parquet(f"{root}/_reports/no_text")
