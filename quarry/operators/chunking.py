@@ -34,25 +34,34 @@ def _explode(df: DataFrame, keys: list[str], arr: Column, index: str, text: str)
     )
 
 
-def fixed_windows(text, size: int = 900, step: int = 780) -> Column:
-    """Windows ``text[s, s+size)`` for s = 0, step, … below the length; stripped, empties dropped.
+def _joined_blocks(blocks: Column, follow: int, sep: str = "") -> Column:
+    """Each block joined with the ``follow`` blocks after it.
 
-    The text is cut once, in a single linear regex pass, into ``step``-long
-    blocks; a window is its block plus the start of the blocks after it.
-    Cutting each window with ``substring`` from the start of the text would
-    cost time quadratic in the length for multi-megabyte files.
+    Arrays enter the lambdas only as ``zip_with`` arguments, so each is
+    built once per row; an array named inside a lambda would be rebuilt for
+    every element, which is quadratic in the text length.
     """
+    joined = blocks
+    for j in range(1, follow + 1):
+        nxt = F.slice(blocks, j + 1, F.greatest(F.size(blocks), F.lit(1)))
+        joined = F.zip_with(
+            joined, nxt, lambda a, b: F.when(b.isNull(), a).otherwise(F.concat(a, F.lit(sep), b))
+        )
+    return joined
+
+
+def _char_blocks(t: Column, step: int) -> Column:
+    """Consecutive ``step``-character blocks, cut in one linear regex pass."""
+    return F.regexp_extract_all(t, F.lit("(?s).{1,%d}" % step), 0)
+
+
+def fixed_windows(text, size: int = 900, step: int = 780) -> Column:
+    """Windows ``text[s, s+size)`` for s = 0, step, … below the length; stripped, empties dropped."""
     if step <= 0 or size <= 0:
         raise ValueError("size and step must be positive")
     t = null_as_empty(text)
-    blocks = F.regexp_extract_all(t, F.lit("(?s).{1,%d}" % step), 0)
     follow = max(0, -(-(size - step) // step))
-    # Arrays enter the lambdas only as zip_with arguments, so each is built
-    # once per row; an array named inside a lambda would be rebuilt per element.
-    joined = blocks
-    for j in range(1, follow + 1):
-        nxt = F.slice(blocks, j + 1, F.greatest(F.size(blocks), F.lit(1)))
-        joined = F.zip_with(joined, nxt, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    joined = _joined_blocks(_char_blocks(t, step), follow)
     pieces = F.transform(joined, lambda w: ustrip(F.substring(w, 1, size)))
     return F.filter(pieces, lambda p: p != "")
 
@@ -65,22 +74,25 @@ def char_windows(text, size: int = 1200, overlap: int = 200) -> Column:
     t = null_as_empty(text)
     n = F.length(t)
     count = F.lit(1) + F.ceil(F.greatest(n - size, F.lit(0)) / F.lit(step)).cast("int")
-    starts = F.when(n > 0, F.sequence(F.lit(0), (count - 1) * step, F.lit(step))).otherwise(
-        F.array().cast("array<int>")
-    )
-    return F.transform(starts, lambda s: F.substring(t, s + 1, size))
+    follow = -(-overlap // step)
+    joined = _joined_blocks(_char_blocks(t, step), follow)
+    windows = F.transform(joined, lambda w: F.substring(w, 1, size))
+    return F.when(n > 0, F.slice(windows, 1, count)).otherwise(F.array().cast("array<string>"))
 
 
 def word_windows(text, size: int = 1200, overlap: int = 200) -> Column:
     """Windows of ``size`` words stepping by ``max(1, size - overlap)``, joined by one space."""
     step = max(1, size - overlap)
-    w = words(null_as_empty(text))
-    n = F.size(w)
+    t = ustrip(null_as_empty(text))
+    n = F.size(words(t))
     count = F.lit(1) + F.ceil(F.greatest(n - size, F.lit(0)) / F.lit(step)).cast("int")
-    starts = F.when(n > 0, F.sequence(F.lit(0), (count - 1) * step, F.lit(step))).otherwise(
-        F.array().cast("array<int>")
-    )
-    return F.transform(starts, lambda s: F.array_join(F.slice(w, s + 1, size), " "))
+    not_ws = "[^" + WS[1:]
+    raw = F.regexp_extract_all(t, F.lit("(?:%s+(?:%s+|$)){1,%d}" % (not_ws, WS, step)), 0)
+    blocks = F.transform(raw, lambda b: ustrip(F.regexp_replace(b, WS + "+", " ")))
+    follow = -(-(size - step) // step)
+    joined = _joined_blocks(blocks, follow, " ")
+    windows = F.transform(joined, lambda w: F.array_join(F.slice(F.split(w, " "), 1, size), " "))
+    return F.when(n > 0, F.slice(windows, 1, count)).otherwise(F.array().cast("array<string>"))
 
 
 def paragraphs(text) -> Column:

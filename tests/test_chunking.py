@@ -103,3 +103,21 @@ def test_chunk_tokens_covers_every_token(spark, sf_small):
         assert all(len(word_piece_spans(t)) <= 200 for t in got)
         want = [text[a:b] for a, b in word_piece_spans(text or "")]
         assert [text_[a:b] for text_ in got for a, b in word_piece_spans(text_)] == want
+
+
+def test_block_windows_on_long_mixed_text(spark):
+    # Made-up text for the test: words separated by mixed white space, with astral characters.
+    seps = [" ", "\t", "\n", "  ", "　", " \r\n "]
+    text = "".join(f"w{i}\U0001F600{seps[i % len(seps)]}" for i in range(700))
+    df = spark.createDataFrame([(text,), ("  ",), ("x",)], "text string")
+    rows = df.select(
+        "text",
+        chunking.word_windows(F.col("text"), 50, 10).alias("w"),
+        chunking.char_windows(F.col("text"), 97, 13).alias("c"),
+        chunking.fixed_windows(F.col("text"), 120, 50).alias("f"),
+    ).collect()
+    for r in rows:
+        assert r["w"] == pyrules.chunk_words(r["text"], 50, 10)
+        assert r["c"] == pyrules.chunk_chars(r["text"], 97, 13)
+        want_f = [p for p in (r["text"][s : s + 120].strip() for s in range(0, len(r["text"]), 50)) if p]
+        assert r["f"] == want_f
