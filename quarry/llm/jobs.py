@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import frames, mixing, packing, personal_data, placement, quality
+from quarry.llm import frames, main_text, mixing, near_copies, packing, personal_data, placement, quality, repeats, vector_search
 from quarry.llm.tokens import default_vocabulary
 from quarry.sources.tables import read_table
 
@@ -46,3 +46,25 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["rank"] < len(personal_data.BASE))
     return found.select("doc_id", *[count(k.name) for k in personal_data.BASE], F.sha2(personal_data.listed(base), 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages")
+    return pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others of highest inner product."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", vector_search.whole_steps(F.col("embedding")).alias("v"))
+    return vector_search.nearest(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once passages of earlier documents are removed."""
+    return repeats.sha256_of_kept(read_table(spark, folder, "documents"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies of every document, and its number of links."""
+    return near_copies.near_copies(read_table(spark, folder, "documents"))

@@ -82,7 +82,7 @@ MORE = (
 )
 KINDS = BASE + MORE
 
-_SPAN = "struct<start:bigint,end:bigint,rank:int,kind:string>"
+_SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string>"
 _BLOCK = 500
 
 
@@ -115,7 +115,7 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
     def step(a: Column, m: Column) -> Column:
         begin = a["at"] + F.length(m["before"])
         end = begin + F.length(m["match"])
-        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"))
+        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"))
         whole = F.size(a["now"]) >= _BLOCK
         kept = F.when(whole, none).otherwise(a["now"])
         return F.struct(
@@ -136,8 +136,8 @@ def _may_hold(text: Column, kind: Kind) -> Column:
 def find_spans(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
     """Add ``spans``: the personal data of each text, ordered by start and then kind.
 
-    A span holds ``start``, ``end`` (code points, end exclusive), ``rank`` and
-    ``kind``; spans of different kinds may overlap.  Null and empty texts have
+    A span holds ``start``, ``rank`` (of its kind), ``end`` (code points, end
+    exclusive) and ``kind``; spans of different kinds may overlap.  Null and empty texts have
     none.  Rows are neither merged nor lost, and a column ``spans`` is replaced.
     """
     each = [_spans(F.col("text"), kind, i) for i, kind in enumerate(kinds)]
