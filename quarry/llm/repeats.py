@@ -76,26 +76,46 @@ def _edges_of(window: int, ranges: int):
                 hash_range = ((edges[new] >> np.uint64(_HASH)) * np.uint64(ranges)) >> np.uint64(24)
                 yield _grouped(hash_range.astype(np.int64), ids, rows[new], edges[new])
                 if settled.any():
-                    # Groups from -1 down carry settled edges back to their documents.
-                    home = -1 - (mix(ids[rows[settled]].astype(np.uint64)) % np.uint64(ranges)).astype(np.int64)
-                    yield _grouped(home, ids, rows[settled], edges[settled])
+                    yield _grouped(_home(ids[rows[settled]], ranges), ids, rows[settled], edges[settled])
 
     return run
 
 
-def _repeated(table: pa.Table) -> pa.Table:
-    """The edges of a group that a smaller document holds too, by document."""
+def _home(docs: np.ndarray, ranges: int) -> np.ndarray:
+    """Groups from -1 down carry repeated edges back to their documents."""
+    return -1 - (mix(docs.astype(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     read = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column(name)])
-    docs, edges = np.repeat(read("docs", "<i8"), read("counts", "<i4")), read("edges", "<u8")
-    if table.column("range")[0].as_py() >= 0:
+    return np.repeat(read("docs", "<i8"), read("counts", "<i4")), read("edges", "<u8")
+
+
+def _repeated(ranges: int):
+    """The edges of a hash range that a smaller document holds too, on their way
+    to the larger documents; what is on its way already passes."""
+
+    def run(table: pa.Table) -> pa.Table:
+        if table.column("range")[0].as_py() < 0:
+            return table
+        docs, edges = _unpacked(table)
         order = np.argsort(edges)
         docs, edges = docs[order], edges[order]
         new = np.concatenate([[True], edges[1:] != edges[:-1]])
-        least = np.minimum.reduceat(docs, np.flatnonzero(new))[np.cumsum(new) - 1]
-        docs, edges = docs[docs > least], edges[docs > least]
+        later = docs > np.minimum.reduceat(docs, np.flatnonzero(new))[np.cumsum(new) - 1]
+        if not later.any():
+            return table.slice(0, 0)
+        ids, rows = np.unique(docs[later], return_inverse=True)
+        return pa.Table.from_batches([_grouped(_home(docs[later], ranges), ids, rows, edges[later])])
+
+    return run
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    docs, edges = _unpacked(table)
     order = np.argsort(docs, kind="stable")
     docs, edges = docs[order], edges[order]
-    starts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.zeros(0, np.int64)
+    starts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
     packed = [edges[a:b].tobytes() for a, b in zip(starts, np.append(starts[1:], len(docs)))]
     return pa.table({"dropping": pa.array(docs[starts], pa.int64()), "edges": pa.array(packed, pa.binary())})
 
@@ -106,8 +126,8 @@ def repeated_edges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(1, math.ceil(size / RANGE))
     edges = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_edges_of(window, ranges), _EDGES)
-    found = edges.groupBy("range").applyInArrow(_repeated, "dropping long, edges binary")
-    return found.groupBy("dropping").agg(F.collect_list("edges").alias("edges"))
+    found = edges.groupBy("range").applyInArrow(_repeated(ranges), _EDGES)
+    return found.groupBy("range").applyInArrow(_by_document, "dropping long, edges binary")
 
 
 def _cut(window: int):
@@ -115,7 +135,7 @@ def _cut(window: int):
         words = words_of(texts)
         at, hashes = grams(words, window)
         row_key = mix(np.arange(len(texts), dtype=np.uint64) + np.uint64(1))
-        dropped = [np.frombuffer(b"".join(e.as_py()), "<u8") ^ row_key[i] for i, e in enumerate(edges) if e.is_valid]
+        dropped = [np.frombuffer(e.as_py(), "<u8") ^ row_key[i] for i, e in enumerate(edges) if e.is_valid]
         covered = np.zeros(len(words.hash) + 1, np.int64)
         if dropped:
             starts = at[np.isin(hashes ^ row_key[words.doc[at]], np.concatenate(dropped))]
