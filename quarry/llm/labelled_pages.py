@@ -43,8 +43,9 @@ def _made() -> list[str]:
             pages.append(f'<html><head><title>t</title></head><body>{before}<div class="wrapper page container">{main}{after}</div></body></html>')
     # Pages whose prose lies in the body itself.
     prose = re.sub(r"<(h2|p|ul|blockquote|pre|figure|table|section|div|ol|dl)>", r'<\1 data-main="1">', _TEXT)
-    for j in range(0, len(around), 2):
-        pages.append(f"<html><body>{around[j]}{prose}{around[j + 1]}</body></html>")
+    for j in range(len(around)):
+        pages.append(f"<html><body>{around[j - 1]}{prose}{around[j]}</body></html>")
+        pages.append(f"<html><body>{prose}</body></html>")
     return pages
 
 

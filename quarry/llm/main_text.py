@@ -115,7 +115,8 @@ def signs(page: Page) -> list[list[str]]:
         names = " ".join("".join(m) for m in _NAME.findall(e.attributes))
         words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
         share = "many" if e.links > 0.5 * e.text > 0 else "few"
-        out.append([f"tag {e.tag}", f"links {share}", *[f"name {w}" for w in sorted(words)]])
+        above = elements[e.parent].tag if e.parent >= 0 else ""
+        out.append([f"tag {e.tag}", f"{e.tag} in {above}", f"links {share}", *[f"name {w}" for w in sorted(words)]])
     return out
 
 

@@ -123,7 +123,9 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     """Send each set of a large node to every pair of blocks with its own."""
     own = F.pmod(F.xxhash64("key1", "key2"), F.col("parts")).cast("int")
     each = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    return rows.withColumn("own", own).withColumn("other", each).withColumn("cell", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))).drop("node", "parts", "other")
+    dealt = rows.withColumn("own", own).withColumn("other", each).withColumn("cell", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")))
+    # -1: the cell compares the sets of one block with each other.
+    return dealt.withColumn("own", F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own"))).drop("node", "parts", "other")
 
 
 def _cells(table: pa.Table) -> Iterator[tuple[np.ndarray, int]]:
@@ -140,8 +142,7 @@ def _met_here(nodes: np.ndarray, own: np.ndarray, run: int) -> np.ndarray:
     """Pairs of a cell that no earlier run brought together and that no other
     pair of blocks holds.  ``nodes``: the node of each set in each run, 0 if alone."""
     here = ~np.eye(len(own), dtype=bool)
-    if own.min() != own.max():
-        here &= own[:, None] != own[None, :]
+    here &= (own[:, None] != own[None, :]) | (own[:, None] < 0)
     for r in range(run):
         here &= (nodes[:, None, r] != nodes[None, :, r]) | (nodes[:, None, r] == 0)
     return here
@@ -231,6 +232,17 @@ def _sets(join: Join):
     return F.arrow_udf(run, "binary")
 
 
+def _may_be_wanted(docs: DataFrame, wanted: DataFrame, bits: int = 1 << 23) -> DataFrame:
+    """Drop most rows of ``docs`` whose id is not among ``wanted.rep``, ahead of the
+    exact join, so that their texts are not shuffled.  The filter is a bitmap of
+    fixed size, so its broadcast is at most ``bits / 64`` rows."""
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(bits))
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), (slot(c) % 64).cast("int"))
+    marks = wanted.groupBy(F.floor(slot("rep") / 64).alias("_word")).agg(F.bit_or(bit("rep")).alias("_bits"))
+    marked = docs.withColumn("_word", F.floor(slot("doc_id") / 64)).join(F.broadcast(marks), "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bit("doc_id")) != 0).select(*docs.columns)
+
+
 def near_copies(docs: DataFrame, join: Join = Join()) -> DataFrame:
     """``doc_id, class_id, n_links`` for every row of ``doc_id, text``.
 
@@ -256,7 +268,7 @@ def near_copies(docs: DataFrame, join: Join = Join()) -> DataFrame:
     likely = stored(rows.groupBy(group).applyInArrow(_likely(join), fields), "near-copy-pairs")
 
     wanted = likely.select("rep", "key1", "key2").distinct()
-    texts = plain.join(wanted, plain["doc_id"] == wanted["rep"]).select("key1", "key2", _sets(join)(F.col("text")).alias("set"))
+    texts = _may_be_wanted(plain, wanted).join(wanted, F.col("doc_id") == F.col("rep")).select("key1", "key2", _sets(join)(F.col("text")).alias("set"))
     texts = texts.dropDuplicates(["key1", "key2"])
     groups = max(1, likely.count() // 2_000)
     found = likely.join(texts, ["key1", "key2"]).groupBy(F.pmod("cell", F.lit(groups))).applyInArrow(_linked(join), "rep long, links long, root long")
