@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import location, new_file_folder, stored
-from quarry.llm.tokens import Encoder
+from quarry.llm.tokens import encoder
 
 SEEK_TABLE, DOCUMENT_IDS, FOOTER = 0x184D2A5E, 0x184D2A50, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
@@ -118,14 +118,14 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         file = f"{folder}/{part:06d}-{uuid.uuid4().hex}.zst"
-        writer = encoder = out = None
+        writer = words = out = None
         for batch in batches:
             if writer is None:
                 store, path = location(file)
-                out, encoder = store.open_output_stream(path, compression=None), Encoder(vocabulary)
+                out, words = store.open_output_stream(path, compression=None), encoder(vocabulary)
                 writer = FrameWriter(out)
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                writer.add(doc_id, encoder.encode(text.as_py()) + end)
+                writer.add(doc_id, words.encode(text.as_py()) + end)
         if writer is not None:
             writer.close()
             out.close()

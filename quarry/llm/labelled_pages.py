@@ -28,6 +28,7 @@ _AROUND = [
     ("div", 'id="footer" class="copyright"', "<p>All rights.</p>"), ("div", 'id="header" class="masthead topbar"', "<p>Name of the site</p>"),
     ("form", 'class="search subscribe newsletter signup login"', "<p>Your address</p><label>Name</label><input>"), ("form", "", "<div>Your words</div><label>Name</label>"),
     ("section", 'id="comments" class="comments"', "<h3>Comments</h3><div class='comment'><p>I liked it.</p></div><article class='comment reply'><p>So did I.</p></article>"),
+    ("section", 'class="comments"', "<p>Well said.</p><p>So true.</p>"), ("section", 'class="related newsletter"', "<h3>More</h3><p>Read this too.</p>"),
     ("div", 'class="comments discussion responses disqus"', "<ul><li class='comment'><p>Nice words.</p></li></ul>"), ("div", 'class="share social tools toolbar"', f"<ul>{_LINKS}</ul>"),
     ("div", 'class="alert warning message announcement"', "<p>The site closes at night.</p>"), ("ul", 'class="pagination tags pager"', _LINKS),
 ]

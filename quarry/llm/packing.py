@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import Encoder
+from quarry.llm.tokens import encoder
 
 WINDOW = 2048
 
@@ -147,7 +147,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, window: int = WINDOW
     end = struct.pack("<I", end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, encoder = Packer(window), None
+        packer, words = Packer(window), encoder(vocabulary)
         sequence = TaskContext.get().partitionId() << 36
         rows: list[tuple] = []
 
@@ -164,9 +164,8 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, window: int = WINDOW
                 sequence += 1
 
         for batch in batches:
-            encoder = encoder or Encoder(vocabulary)
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py()) + end
+                ids = words.encode(text.as_py()) + end
                 close(packer.add(Piece(doc_id, 0, len(ids) // 4, ids)))
                 if len(rows) > 20_000:
                     yield batch_of(rows)

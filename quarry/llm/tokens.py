@@ -1,8 +1,9 @@
 """Token ids of whole texts, by a byte-level BPE vocabulary of the ``tokenizers`` library.
 
 Byte-level BPE never merges across the spaces that start a word, so a text's
-ids are the ids of its space-led words, one after another.  Each task keeps
-the ids of the words that it met; only new words reach the library.  Where
+ids are the ids of its space-led words, one after another.  Each worker process keeps
+the ids of the words that it met, from one task to the next; only new words
+reach the library.  Where
 spaces meet other white space that rule does not hold, and the stretch is
 encoded as one piece.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from functools import cache
 
 from tokenizers import Tokenizer
 
@@ -101,3 +103,9 @@ class Encoder:
                     ids[i] = known[word] = known.get(word) or self._stretch(" " + word)
         ids[0] = self._stretch(words[0])
         return b"".join(ids)
+
+
+@cache
+def encoder(vocabulary: str) -> Encoder:
+    """The encoder of this process for a vocabulary file."""
+    return Encoder(vocabulary)
