@@ -10,7 +10,7 @@ import re
 LABEL = "data-main"
 
 _LINKS = "".join(f'<li><a href="/{n}">{n} pages</a></li>' for n in ("first", "other", "last"))
-_TEXT = "<h2>A heading</h2><p>Some prose with <a href='/x'>a link</a>, <b>bold</b> and <em>stressed</em> words.</p><p>More <i>prose</i> <span>follows</span> here.<br>And here.</p><ul><li>an item</li><li>one more</li></ul><blockquote><p>Quoted words.</p></blockquote><pre><code>some code</code></pre><figure><img src='i'><figcaption>A caption.</figcaption></figure><table><tr><th>a</th><td>b</td></tr></table><section><h3>Part</h3><p>Words of a part.</p></section><div><p>Words in a box.</p></div><ol><li>first</li></ol><dl><dt>term</dt><dd>meaning</dd></dl>"
+_TEXT = "<h2>A heading</h2><p>Some prose with <a href='/x'>a link</a>, <b>bold</b> and <em>stressed</em> words.</p><p>More <i>prose</i> <span>follows</span> here.<br>And here.</p><ul><li>an item</li><li>one more</li></ul><blockquote><p>Quoted words.</p></blockquote><pre><code>some code</code></pre><figure><img src='i'><figcaption>A caption.</figcaption></figure><table><tr><th>a</th><td>b</td></tr></table><section><h3>Part</h3><p>Words of a part.</p></section><div><p>Words in a box.</p></div><div><div><div><div><p>Words in many boxes.</p></div></div></div></div><ol><li>first</li></ol><dl><dt>term</dt><dd>meaning</dd></dl>"
 
 #: Containers of main text: tag and attributes.
 _MAIN = [
@@ -46,7 +46,6 @@ def _made() -> list[str]:
     prose = re.sub(r"<(h2|p|ul|blockquote|pre|figure|table|section|div|ol|dl)>", r'<\1 data-main="1">', _TEXT)
     for j in range(len(around)):
         pages.append(f"<html><body>{around[j - 1]}{prose}{around[j]}</body></html>")
-        pages.append(f"<html><body>{prose}</body></html>")
     return pages
 
 

@@ -120,6 +120,10 @@ def signs(page: Page) -> list[list[str]]:
     return out
 
 
+#: How often a word of a class or id counts: authors choose them to say what a part is.
+NAMES = 3
+
+
 class Model:
     """Log potentials: ``own`` of each sign, ``pair[parent, child]``, ``root``."""
 
@@ -136,6 +140,7 @@ class Model:
                 totals[label] += 1
                 seen[label].update(own)
         self.own = {s: np.log([(seen[c][s] + 0.25) / (totals[c] + 0.5) for c in (0, 1)]) for s in seen[0] | seen[1]}
+        self.own |= {s: NAMES * v for s, v in self.own.items() if s.startswith("name ")}
         self.pair = np.log(pairs / pairs.sum(1, keepdims=True))
         self.root = np.log([0.99, 0.01])
 
