@@ -22,6 +22,7 @@ def csv_records(text: str | None) -> list[list[str]] | None:
     """CSV records of a text (CRLF or LF ends records; quotes may hold commas and breaks)."""
     if text is None:
         return None
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))  # a field may be as long as the text
     return [list(r) for r in csv.reader(io.StringIO(text, newline=""))]
 
 

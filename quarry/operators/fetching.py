@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 FETCHED = "struct<status:int,html:string,error:string>"
 
 
-def http_fetcher(timeout: float = 10.0, max_bytes: int = 5 << 20) -> Callable[[str], tuple[int, str]]:
+def http_fetcher(timeout: float = 10.0) -> Callable[[str], tuple[int, str]]:
     import urllib.request
 
     def fetch(url: str) -> tuple[int, str]:
@@ -25,7 +25,7 @@ def http_fetcher(timeout: float = 10.0, max_bytes: int = 5 << 20) -> Callable[[s
             raise ValueError("unsupported scheme")
         req = urllib.request.Request(url, headers={"User-Agent": "quarry-fetch/1.0"})
         with urllib.request.urlopen(req, timeout=timeout) as resp:
-            body = resp.read(max_bytes)
+            body = resp.read()
             charset = resp.headers.get_content_charset() or "utf-8"
             return int(resp.status), body.decode(charset, errors="replace")
 
