@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.ids import uuid5
-from quarry.functions.vectors import is_valid_vector, reject_reason
+from quarry.functions.vectors import is_valid_vector
 
 DIM = 64
 POINT_COLUMNS = ["point_id", "source", "chunk", "ext", "text", "embedding", "write_id"]
@@ -23,20 +23,17 @@ def valid_writes(writes: DataFrame, dim: int = DIM, vector: str = "embedding") -
     return writes.where(is_valid_vector(F.col(vector), dim))
 
 
-def rejected_writes(writes: DataFrame, dim: int = DIM, vector: str = "embedding") -> DataFrame:
-    """Writes that change nothing, with the reason (a quarantine table)."""
-    return writes.withColumn("reject_reason", reject_reason(F.col(vector), dim)).where(
-        F.col("reject_reason").isNotNull()
-    )
-
-
 def pick_per_key(df: DataFrame, key: str | list[str], order: list[str], latest: bool = True) -> DataFrame:
-    """One row per key: the row with the greatest (or least) ``order`` tuple."""
+    """One row per key: the row with the greatest (or least) ``order`` tuple.
+
+    Each column has its own aggregate, so Spark drops those that nobody reads
+    and never scans or shuffles wide columns for their sake.  All aggregates
+    see the same rows in the same order, so ties fall to the same row.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
     pick = F.max_by if latest else F.min_by
-    row = pick(F.struct(*others), F.struct(*order)).alias("_row")
-    return df.groupBy(*keys).agg(row).select(*keys, *[F.col("_row")[c].alias(c) for c in others])
+    return df.groupBy(*keys).agg(*[pick(F.col(c), F.struct(*order)).alias(c) for c in others])
 
 
 def upsert(writes: DataFrame, dim: int = DIM) -> DataFrame:

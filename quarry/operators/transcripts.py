@@ -122,11 +122,13 @@ def subtitle_cues(segments: DataFrame) -> DataFrame:
     )
 
 
-def srt_documents(cues: DataFrame) -> DataFrame:
-    """One SRT text per media: number, ``start --> end``, text and a blank line per cue."""
-    block = F.concat_ws("\n", F.col("cue_no").cast("string"), F.concat_ws(" --> ", "start_time", "end_time"), "text")
-    g = cues.groupBy("media_id").agg(F.array_sort(F.collect_list(F.struct("cue_no", block.alias("b")))).alias("c"))
-    return g.select("media_id", F.concat(F.array_join(F.transform("c", lambda x: x["b"]), "\n\n"), F.lit("\n\n")).alias("srt"))
+def write_srt(cues: DataFrame, out: str) -> None:
+    """One SRT file per media, in the folder ``media_id=<id>``: number, times, text
+    and a blank line per cue.  Cues are written as sorted rows, so a long media
+    is never held as one text."""
+    block = F.concat(F.concat_ws("\n", F.col("cue_no").cast("string"), F.concat_ws(" --> ", "start_time", "end_time"), "text"), F.lit("\n"))
+    rows = cues.repartition("media_id").sortWithinPartitions("media_id", "cue_no")
+    rows.select("media_id", block.alias("cue")).write.mode("overwrite").partitionBy("media_id").text(out)
 
 
 def ocr_lines(tokens: DataFrame) -> DataFrame:

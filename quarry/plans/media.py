@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import intervals, media
+from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
 
@@ -32,16 +33,15 @@ def assemble_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return media.timeline(media.media_roles(_probes(spark, folder)))
 
 
-def sample_times(spark: SparkSession, folder: str) -> DataFrame:
-    """Five evenly spaced thumbnail times per video."""
-    times, _ = media.sample_times(media.media_roles(_probes(spark, folder)))
-    return times
-
+def sample_times(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
+    """Five evenly spaced thumbnail times per video.
 
-def rejected_sample_media(spark: SparkSession, folder: str) -> DataFrame:
-    """Videos too short for thumbnail sampling, with the reason."""
-    _, rejected = media.sample_times(media.media_roles(_probes(spark, folder)))
-    return rejected
+    Videos that are too short are listed with the reason in the table
+    ``rejects`` (a new work folder if not given).
+    """
+    times, rejected = media.sample_times(media.media_roles(_probes(spark, folder)))
+    rejected.write.mode("overwrite").parquet(rejects or new_work_dir(spark, "quarantine/thumbnails"))
+    return times
 
 
 def pair_markers(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,38 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import media, privacy, transcripts
-from quarry.sources.tables import read_table
+from quarry.session import new_work_dir
+from quarry.sources.tables import read_table, staged
 
 
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "transcript_segments")
 
 
-def local_video_script(spark: SparkSession, folder: str) -> DataFrame:
-    """Each media's speech segments stitched into one readable script."""
-    return transcripts.stitch_segments(_segments(spark, folder))
+def _with_records(scripts: DataFrame, out: str) -> DataFrame:
+    """Keep the scripts as a table and as JSON Lines records under ``out``."""
+    scripts = staged(scripts, f"{out}/table")
+    scripts.write.mode("overwrite").json(f"{out}/records")
+    return scripts
 
 
-def write_scripts(scripts: DataFrame, out_dir: str) -> None:
-    """One transcript record per media, keyed by media_id, as JSON Lines."""
-    scripts.write.mode("overwrite").json(out_dir)
+def local_video_script(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each media's speech segments stitched into one readable script.
 
+    One record per media is written under ``out`` (a new work folder if not given).
+    """
+    scripts = transcripts.stitch_segments(_segments(spark, folder))
+    return _with_records(scripts, out or new_work_dir(spark, "scripts/media"))
 
-def caption_script(spark: SparkSession, folder: str) -> DataFrame:
-    """Each conversation's caption fragments joined into a script with one sentence per line."""
-    conv = read_table(spark, folder, "conversations")
-    return transcripts.join_captions(conv, "conv_id", ["turn", "role", "text"], "text")
 
+def caption_script(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each conversation's caption fragments joined into a script with one sentence per line.
+
+    One record per conversation is written under ``out`` (a new work folder if not given).
+    """
+    conv = read_table(spark, folder, "conversations")
+    scripts = transcripts.join_captions(conv, "conv_id", ["turn", "role", "text"], "text")
+    return _with_records(scripts, out or new_work_dir(spark, "scripts/captions"))
 
-def subtitle_cues(spark: SparkSession, folder: str) -> DataFrame:
-    """Numbered subtitle cues with SRT time stamps."""
-    return transcripts.subtitle_cues(_segments(spark, folder))
 
+def subtitle_cues(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Numbered subtitle cues with SRT time stamps.
 
-def write_subtitles(cues: DataFrame, out_dir: str) -> None:
-    """One SRT document per media (a ``media_id``-partitioned text output)."""
-    docs = transcripts.srt_documents(cues)
-    docs.write.mode("overwrite").partitionBy("media_id").text(out_dir)
+    One SRT file per media is written under ``out`` (a new work folder if not given).
+    """
+    out = out or new_work_dir(spark, "subtitles")
+    cues = staged(transcripts.subtitle_cues(_segments(spark, folder)), f"{out}/table")
+    transcripts.write_srt(cues, f"{out}/srt")
+    return cues
 
 
 def ocr_outline(spark: SparkSession, folder: str) -> DataFrame:
