@@ -53,6 +53,7 @@ class Encoder:
         self.library.encode_special_tokens = True
         self.model = self.library.model
         self.letters = _byte_letters()
+        self.space, self.line = chr(self.letters[32]), chr(self.letters[10])
         self.known: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -60,7 +61,10 @@ class Encoder:
         """Ids of a piece that the vocabulary's own splitting rule keeps whole."""
         ids = self.pieces.get(piece)
         if ids is None:
-            spelled = piece.encode().decode("latin-1").translate(self.letters)
+            if piece.isascii():  # of the hidden bytes, only these occur in ASCII pieces
+                spelled = piece.replace(" ", self.space).replace("\n", self.line)
+            else:
+                spelled = piece.encode().decode("latin-1").translate(self.letters)
             ids = _packed([t.id for t in self.model.tokenize(spelled)])
             self.pieces[piece] = ids
         return ids
