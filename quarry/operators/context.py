@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.fuzzy import token_set_ratio_col
-from quarry.functions.text import null_as_empty, urstrip, ustrip
+from quarry.functions.text import null_as_empty, squash, urstrip, ustrip
 
 DEFAULT_SYSTEM = "Answer only from the context."
 ABSTAIN = "I don’t know"
@@ -56,6 +56,22 @@ def route(questions: DataFrame, hits: DataFrame, threshold: float = 0.35) -> Dat
     )
 
 
+def gaps(asked: DataFrame, threshold: float = 0.35) -> DataFrame:
+    """Questions whose best score in any asking stays below ``threshold``.
+
+    ``asked`` has a row per asking: ``query, user_ref, asked_at, best_score``.
+    Queries without words are left out; a null user is not counted as one.
+    """
+    question = F.btrim(F.lower(squash(F.col("query"))), F.lit(" .!?।"))
+    per_question = asked.withColumn("question", question).where("question != ''").groupBy("question").agg(
+        F.count("*").alias("asked"),
+        F.count_distinct("user_ref").alias("users"),
+        F.max("best_score").alias("best_score"),
+        F.max("asked_at").alias("last_asked"),
+    )
+    return per_question.where(F.col("best_score") < threshold)
+
+
 def budget(hits: DataFrame, max_chars: int = 6000) -> DataFrame:
     """Non-empty hit texts, stripped, joined by a blank line, cut to ``max_chars``, right-stripped."""
     g = _ordered(hits, "question_id", [F.col("text").alias("text")])

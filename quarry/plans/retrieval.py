@@ -127,6 +127,18 @@ def route_queries(spark: SparkSession, folder: str, threshold: float = 0.35) ->
     return context.route(q, hits, threshold)
 
 
+def knowledge_gaps(spark: SparkSession, folder: str, threshold: float = 0.35) -> DataFrame:
+    """Questions that no asking of them matched well: what the knowledge base lacks.
+
+    Questions that differ only in case, white space or closing marks are the
+    same one.  Per question: how often it was asked, by how many users, its
+    best score in any asking, and when it was last asked.
+    """
+    scores = route_queries(spark, folder, threshold).select("question_id", "best_score")
+    asked = read_table(spark, folder, "questions").select("question_id", "query", "user_ref", "asked_at")
+    return context.gaps(asked.join(scores, "question_id"), threshold)
+
+
 def _hits_with_points(hits: DataFrame, points: DataFrame) -> DataFrame:
     return hits.join(points.select("point_id", "text", "source", "chunk", "ext", "payload"), "point_id")
 
