@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import components
 from quarry.llm.storage import stored
-from quarry.llm.words import Words, grams, mix, words_of
+from quarry.llm.words import Words, grams, in_parts, mix, words_of
 
 _SET = "size long, key1 long, key2 long, sketch binary, nodes array<long>"
 _SEEDS = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
@@ -95,7 +95,7 @@ def _describe(join: Join):
         columns = [pa.array(size, pa.int64()), pa.array(key1), pa.array(key2), pa.array([row.tobytes() for row in sketch], pa.binary()), pa.array(list(nodes), pa.list_(pa.int64()))]
         return pa.StructArray.from_arrays(columns, names=[c.split()[0] for c in _SET.split(", ")])
 
-    return F.arrow_udf(run, _SET)
+    return F.arrow_udf(in_parts(run), _SET)
 
 
 def _nodes(sets: DataFrame, join: Join) -> DataFrame:
@@ -229,7 +229,7 @@ def _sets(join: Join):
         ends = np.searchsorted(docs, np.arange(len(texts) + 1))
         return pa.array([x[a:b].astype("<u8").tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
 
-    return F.arrow_udf(run, "binary")
+    return F.arrow_udf(in_parts(run), "binary")
 
 
 def _may_be_wanted(docs: DataFrame, wanted: DataFrame, bits: int = 1 << 23) -> DataFrame:

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
 from quarry.llm.storage import stored
-from quarry.llm.words import SPACES, buffers, grams, words_of
+from quarry.llm.words import SPACES, buffers, grams, in_parts, words_of
 
 SYMBOLS = b"#*$%&|<>"
 MARKS = b"!\"'()+,-./:;=?@[\\]^_`{}~"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Bytes that continue a character in UTF-8.
+INSIDE = bytes(range(0x80, 0xC0))
 
 #: The least excess over the middle of a group that can count as junk, by rate.
 SLACK = {"symbols": 0.15, "marks": 0.4, "capitals": 0.8, "repeats": 0.4, "lines": 0.5, "length": 5.0}
@@ -56,21 +58,20 @@ def count_text(texts: pa.Array) -> pa.Array:
         repeated[again + k] = True
     data, offsets = buffers(texts)
     raw = data.tobytes()
-    rows = np.zeros((6, len(texts)), np.int64)
+    rows = np.zeros((7, len(texts)), np.int64)
     for i, (lo, hi) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
         text = raw[lo:hi]
         full = [line for line in text.split(b"\n") if line.strip(SPACES)]
-        size = len(text)
-        # Bytes that continue a character begin with the bits 10.
-        rows[:, i] = (size - len(text.translate(None, SPACES)), size - len(text.translate(None, SYMBOLS)), len(full) - len(set(full)), size - len(text.translate(None, MARKS)), size - len(text.translate(None, CAPITALS)), len(full))
-    inside = np.concatenate([[0], np.cumsum((data & 0xC0) == 0x80, dtype=np.int64)])
-    chars = np.diff(offsets) - rows[0] - (inside[offsets[1:]] - inside[offsets[:-1]])
-    values = [words.counts(), chars, rows[1], rows[2], np.bincount(words.doc[repeated], minlength=len(texts)), rows[3], rows[4], rows[5]]
+        solid = text.translate(None, SPACES)
+        without = [len(text) - len(text.translate(None, some)) for some in (SYMBOLS, MARKS, CAPITALS)]
+        rows[:, i] = (len(solid.translate(None, INSIDE)), without[0], len(full) - len(set(full)), 0, *without[1:], len(full))
+    rows[3] = np.bincount(words.doc[repeated], minlength=len(texts))
+    values = [words.counts(), *rows]
     return pa.StructArray.from_arrays([pa.array(v, pa.int64()) for v in values], names=[c.split()[0] for c in COUNTS.split(", ")])
 
 
 def _counts(text: Column) -> Column:
-    return F.arrow_udf(count_text, COUNTS)(text)
+    return F.arrow_udf(in_parts(count_text), COUNTS)(text)
 
 
 def _rates() -> dict[str, Column]:

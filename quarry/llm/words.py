@@ -9,6 +9,7 @@ empty texts simply has no words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ SPACES = b" \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SLICE = 1 << 20
+_PART = 4 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -60,6 +62,22 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def in_parts(run: Callable[[pa.Array], pa.Array], size: int = _PART) -> Callable[[pa.Array], pa.Array]:
+    """Let ``run``, which maps rows one by one, see a batch in parts of about
+    ``size`` bytes (or one text, if it is longer), so that its memory doesn't grow
+    with the number of rows in a batch."""
+
+    def whole(texts: pa.Array) -> pa.Array:
+        _, offsets = buffers(texts)
+        cuts = np.searchsorted(offsets, np.arange(size, offsets[-1], size))
+        bounds = np.unique([0, *cuts, len(texts)])
+        if len(bounds) < 3:
+            return run(texts)
+        return pa.concat_arrays([run(texts[lo:hi]) for lo, hi in zip(bounds[:-1], bounds[1:])])
+
+    return whole
+
+
 def words_of(texts: pa.Array) -> Words:
     """All words of a text column, in order.  Memory beyond the text itself is
     bounded by slices of about a megabyte (or one word, if it is longer)."""
