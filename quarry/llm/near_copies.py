@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
-from quarry.llm.storage import stored
+from quarry.llm.storage import bound_batches, stored
 from quarry.llm.words import Words, grams, in_parts, mix, words_of
 
 _SET = "size long, key1 long, key2 long, sketch binary, nodes array<long>"
@@ -253,6 +253,7 @@ def near_copies(docs: DataFrame, join: Join = Join()) -> DataFrame:
     alone in their class.  Rows with a null id have a null class and no links,
     and rows that share an id and a text count as copies.
     """
+    bound_batches(docs.sparkSession)
     plain = docs.select(F.col("doc_id").cast("long"), "text")
     described = stored(plain.select("doc_id", _describe(join)(F.col("text")).alias("s")).select("doc_id", "s.*"), "near-copy-sets")
     alive = described.where("size > 0 and doc_id is not null")

@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import bound_batches
 from quarry.llm.tokens import encoder
 
 WINDOW = 2048
@@ -144,6 +145,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, window: int = WINDOW
     rows that share a ``doc_id`` are packed one by one.  Nothing is shuffled:
     sequence ids hold the number of the input partition.
     """
+    bound_batches(docs.sparkSession)
     end = struct.pack("<I", end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
-from quarry.llm.storage import stored
+from quarry.llm.storage import bound_batches, stored
 from quarry.llm.words import SPACES, buffers, grams, in_parts, words_of
 
 SYMBOLS = b"#*$%&|<>"
@@ -127,6 +127,7 @@ def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     are a stored table of one row per language and source, which Spark
     broadcasts only if it is small.
     """
+    bound_batches(docs.sparkSession)
     names = [c.split()[0] for c in COUNTS.split(", ")][:5]
     added = [*names, "base_failed", "kept"]
     # A text key, so that null joins like any other value.

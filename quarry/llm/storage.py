@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import new_work_dir
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+    """Let Python workers get about ``size`` bytes of rows at a time, unless the
+    session sets a bound itself.  Spark's bound by rows says little about texts."""
+    if not spark.conf.get(BATCH_BYTES, None):
+        spark.conf.set(BATCH_BYTES, size)
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a table in a new shared folder and read it back.
