@@ -45,8 +45,11 @@ class Piece:
     def __len__(self) -> int:
         return len(self.ids) // 4
 
+    def part(self, lo: int, hi: int) -> Piece:
+        return Piece(self.doc_id, self.start + lo, self.doc_tokens, self.ids[4 * lo : 4 * hi])
+
     def cut(self, n: int) -> tuple[Piece, Piece]:
-        return Piece(self.doc_id, self.start, self.doc_tokens, self.ids[: 4 * n]), Piece(self.doc_id, self.start + n, self.doc_tokens, self.ids[4 * n :])
+        return self.part(0, n), self.part(n, len(self))
 
 
 class Packer:
@@ -74,12 +77,13 @@ class Packer:
         return int(len(change) - 1 - np.argmin(change[::-1]))  # of equal levels, the fullest
 
     def add(self, piece: Piece) -> Iterator[list[Piece]]:
-        while len(piece) >= self.window:
-            full, piece = piece.cut(self.window)
-            yield [full]
-        size = len(piece)
+        size = len(piece) % self.window
+        whole = len(piece) - size
+        for at in range(0, whole, self.window):
+            yield [piece.part(at, at + self.window)]
         if not size:
             return
+        piece = piece.part(whole, len(piece)) if whole else piece
         level = self.level_for(size)
         row = []
         if level:
