@@ -1,11 +1,10 @@
 """Mixing of document sources to target weights.
 
 Every source gets a target in words from its weight.  The targets are dealt
-out as equal blocks of words over slices of the sources by Sainte-Laguë
-apportionment (the next block goes to the highest quotient
-``target / (2 blocks + 1)``).  In each slice the documents lie in a seeded
-random order, and its blocks are taken from there on, starting at a seeded
-block.  So all documents but those at the ends of a run are taken whole.
+out as equal blocks of words by Sainte-Laguë apportionment (the next block goes
+to the highest quotient ``target / (2 blocks + 1)``).  The documents of a source
+lie in a seeded random order, and its blocks are taken from the start on.  So
+all documents of a source are taken whole but the one where its blocks end.
 """
 
 from __future__ import annotations
@@ -15,17 +14,19 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
+from quarry.llm.storage import stored
 from quarry.llm.words import WORD
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 16
+#: Documents that a slice of a source holds at least, if the source has them.
+SLICE_DOCS = 256
 
 
 def n_words(text: Column) -> Column:
@@ -79,43 +80,35 @@ def mix(docs: DataFrame, seed: int = 0, weights: Sequence[float] = WEIGHTS, shar
     documents.  The same rows and seed give the same mix.
 
     A source is cut into slices by hash, so that no task holds a large source
-    alone; slices and rows in a slice both grow as the root of the input.  The
-    driver sees one total per slice.
+    alone; the order of a source runs on from slice to slice.  The driver sees
+    one row per source.
     """
     spark = docs.sparkSession
-    slices = max(1, math.isqrt(docs.count()) // 4)
+    named = "p_source string, p_slices long"
+    counts = [(r.source, max(1, min(r["count"] // SLICE_DOCS, math.isqrt(r["count"])))) for r in docs.groupBy("source").count().collect()]
     # Both passes must cut alike: names that the caller's columns can't have.
     sized = docs.drop("size", "source_size", "target", "taken").withColumns({"size": n_words(F.col("text")), "_order": F.xxhash64(F.lit(seed), "doc_id", "text")})
-    sized = sized.withColumn("_slice", F.pmod("_order", F.lit(slices)))
-    totals = sized.groupBy("source", "_slice").agg(F.sum("size").alias("size")).collect()
-
-    totals.sort(key=lambda r: (r.source is None, (r.source or "").encode(), r._slice))
-    sources = list(dict.fromkeys(r.source for r in totals))
-    whole = dict.fromkeys(sources, 0)
-    for r in totals:
-        whole[r.source] += r["size"]
-    target = dict(zip(sources, targets(list(whole.values()), [weights[i % len(weights)] for i in range(len(sources))], share, most).tolist()))
-    votes = [target[r.source] * r["size"] / max(1, whole[r.source]) for r in totals]
-    blocks = apportion(votes, round(sum(votes) / block)).tolist()
-    plan = []
-    for r, won in zip(totals, blocks):
-        size = r["size"]
-        start = block * (xxhash.xxh64_intdigest(f"{seed}/{r.source}/{r._slice}") % max(1, math.ceil(size / block)))
-        plan.append((r.source, r._slice, whole[r.source], target[r.source], size, min(won * block, most * size), start))
-    planned = spark.createDataFrame(plan, "p_source string, p_slice long, source_size long, target double, p_size long, p_words long, p_start long")
+    sized = sized.join(F.broadcast(spark.createDataFrame(counts, named)), F.col("source").eqNullSafe(F.col("p_source")))
+    sized = sized.withColumn("_slice", F.pmod("_order", "p_slices")).drop("p_source", "p_slices")
+    totals = stored(sized.groupBy("source", "_slice").agg(F.sum("size").alias("size")), "mix-slices")
+
+    whole = {r.source: r["size"] for r in totals.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    sources = sorted(whole, key=lambda s: (s is None, (s or "").encode()))
+    sizes = [whole[s] for s in sources]
+    target = targets(sizes, [weights[i % len(weights)] for i in range(len(sources))], share, most).tolist()
+    blocks = apportion(target, round(sum(target) / block)).tolist()
+    plan = [(s, size, t, min(won * block, most * size)) for s, size, t, won in zip(sources, sizes, target, blocks)]
+    planned = spark.createDataFrame(plan, "t_source string, source_size long, target double, p_words long")
+    earlier = W.Window.partitionBy("source").orderBy("_slice").rowsBetween(W.Window.unboundedPreceding, -1)
+    starts = totals.select(F.col("source").alias("p_source"), F.col("_slice").alias("p_slice"), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("p_start"))
+    starts = starts.join(F.broadcast(planned), F.col("p_source").eqNullSafe(F.col("t_source")))
 
     here = W.Window.partitionBy("source", "_slice").orderBy("_order", "doc_id", "text").rowsBetween(W.Window.unboundedPreceding, W.Window.currentRow)
-    end = F.col("_end")
-    begin = end - F.col("size")
-    turns = F.when(F.col("p_size") > 0, F.expr("p_words div p_size")).otherwise(0)
-    run = F.col("p_words") - turns * F.col("p_size")
-    stop = F.col("p_start") + run
-
-    def shared(lo: Column, hi: Column) -> Column:
-        return F.greatest(F.lit(0), F.least(end, hi) - F.greatest(begin, lo))
-
-    taken = turns * F.col("size") + shared(F.col("p_start"), F.least(stop, F.col("p_size"))) + shared(F.lit(0), stop - F.col("p_size"))
-    joined = sized.withColumn("_end", F.sum("size").over(here)).join(planned, F.col("source").eqNullSafe(F.col("p_source")) & (F.col("_slice") == F.col("p_slice")))
+    begin = F.col("p_start") + F.col("_end") - F.col("size")
+    turns = F.when(F.col("source_size") > 0, F.expr("p_words div source_size")).otherwise(0)
+    run = F.col("p_words") - turns * F.col("source_size")
+    taken = turns * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), run - begin))
+    joined = sized.withColumn("_end", F.sum("size").over(here)).join(starts, F.col("source").eqNullSafe(F.col("p_source")) & (F.col("_slice") == F.col("p_slice")))
     kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "taken")]
     return joined.select(*kept, "size", "source_size", "target", taken.cast("long").alias("taken"))
 
