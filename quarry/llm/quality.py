@@ -6,6 +6,11 @@ source, a sketch of each rate counts documents in logarithmic bins.  Sketches
 merge by adding counts, so a source with few documents is judged by the
 sketch of its whole language.  A document is rejected if any of its rates is
 far above the middle of its group.
+
+Junk must not raise the limits that it is held against.  The spread is
+therefore that of the lower half of a sketch, and neither the middle nor the
+spread of a source counts for more than those of the other sources of its
+language, where a large source weighs no more than a small one.
 """
 
 from __future__ import annotations
@@ -35,9 +40,10 @@ COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_rep
 
 @dataclass(frozen=True)
 class Rules:
-    """``spread``: how many times the upper half-spread of its group a rate may
+    """``spread``: how many times the lower half-spread of its group a rate may
     exceed the middle; ``growth``: relative width of a sketch's bins;
-    ``enough``: documents that a source's own sketch needs."""
+    ``enough``: documents that a source's own sketch needs, and the most that a
+    source counts for in the sketch of its language."""
 
     spread: float = 6.0
     growth: float = 1.1
@@ -100,21 +106,26 @@ def _limits(counted: DataFrame, rules: Rules) -> DataFrame:
     bins = F.array(*[F.struct(F.lit(n).alias("rate"), F.when(r < lowest, F.lit(0)).otherwise(F.ceil(F.log(r / lowest) / log) + 1).cast("int").alias("bin")) for n, r in _rates().items()])
     sketch = counted.where(~_base_failed(rules)).select("_lang", "_source", F.explode(bins).alias("b")).groupBy("_lang", "_source", "b.rate", "b.bin").agg(F.count("*").alias("n"))
     sketch = stored(sketch, "quality-sketches")
-    merged = sketch.groupBy("_lang", "rate", "bin").agg(F.sum("n").alias("n"))
+    docs = F.sum("n").over(W.Window.partitionBy("_lang", "_source", "rate"))
+    merged = sketch.withColumn("n", F.col("n") * F.least(F.lit(1.0), rules.enough / docs)).groupBy("_lang", "rate", "bin").agg(F.sum("n").alias("n"))
 
-    def fences(sketch: DataFrame, keys: list[str]) -> DataFrame:
+    def middles(sketch: DataFrame, keys: list[str], counted: Column) -> DataFrame:
+        """Middle and spread of the lowest ``counted`` documents of each sketch."""
         group = W.Window.partitionBy(*keys, "rate")
-        below = F.sum("n").over(group.orderBy("bin"))
-        at = sketch.withColumns({"below": below, "all": F.sum("n").over(group), "value": F.when(F.col("bin") == 0, 0.0).otherwise(lowest * F.pow(F.lit(rules.growth), F.col("bin") - 1))})
-        quantile = lambda q: F.min(F.when(F.col("below") >= q * F.col("all"), F.col("value")))
-        middles = at.groupBy(*keys, "rate").agg(F.max("all").alias("all"), quantile(0.5).alias("middle"), quantile(0.75).alias("upper"))
-        slack = F.create_map(*[F.lit(x) for pair in SLACK.items() for x in pair])
-        limit = F.col("middle") + F.greatest(rules.spread * (F.col("upper") - F.col("middle")), slack[F.col("rate")])
-        return middles.groupBy(*keys).pivot("rate", names).agg(F.first(limit)).join(middles.groupBy(*keys).agg(F.max("all").alias("docs")), keys)
-
-    own, lang = fences(sketch, ["_lang", "_source"]), fences(merged, ["_lang"]).drop("docs")
-    lang = lang.select("_lang", *[F.col(n).alias(f"lang_{n}") for n in names])
-    limits = own.join(lang, "_lang").select("_lang", "_source", *[F.when(F.col("docs") >= rules.enough, F.col(n)).otherwise(F.col(f"lang_{n}")).alias(f"_limit_{n}") for n in names])
+        at = sketch.withColumns({"below": F.sum("n").over(group.orderBy("bin")), "all": F.sum("n").over(group), "value": F.when(F.col("bin") == 0, 0.0).otherwise(lowest * F.pow(F.lit(rules.growth), F.col("bin") - 1))})
+        quantile = lambda q: F.min(F.when(F.col("below") >= q * counted, F.col("value")))
+        found = at.groupBy(*keys, "rate").agg(F.max("all").alias("docs"), quantile(0.5).alias("middle"), quantile(0.25).alias("lower"))
+        return found.select(*keys, "rate", "docs", "middle", (F.col("middle") - F.col("lower")).alias("spread"))
+
+    # Without its highest documents, as many as one source counts for, a language's
+    # sketch is that of the others even for a source that is all junk.
+    others = F.greatest(F.col("all") - rules.enough, F.col("all") / 2)
+    lang = middles(merged, ["_lang"], others).select("_lang", "rate", F.col("middle").alias("lang_middle"), F.col("spread").alias("lang_spread"))
+    own = middles(sketch, ["_lang", "_source"], F.col("all")).join(lang, ["_lang", "rate"])
+    bounded = lambda name: F.when(F.col("docs") >= rules.enough, F.least(name, f"lang_{name}")).otherwise(F.col(f"lang_{name}"))
+    slack = F.create_map(*[F.lit(x) for pair in SLACK.items() for x in pair])
+    limit = bounded("middle") + F.greatest(rules.spread * bounded("spread"), slack[F.col("rate")])
+    limits = own.groupBy("_lang", "_source").pivot("rate", names).agg(F.first(limit)).select("_lang", "_source", *[F.col(n).alias(f"_limit_{n}") for n in names])
     return stored(limits, "quality-limits")
 
 
