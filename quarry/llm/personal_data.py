@@ -67,6 +67,24 @@ def _between(low: int, high: int) -> Callable[[Column], Column]:
     return lambda m: F.length(digits(m)).between(low, high)
 
 
+#: Countries by the length of their international account numbers.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """An account number ends where its country's length says, whatever follows.
+    One of another country goes on as far as it can, but not into a known one."""
+    known = [rf"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:\x20?+[A-Z0-9]){{{length - 4}}}" for length, names in ACCOUNT_LENGTHS.items()]
+    codes = "|".join(ACCOUNT_LENGTHS.values()).replace(" ", "|")
+    other = rf"(?!{codes})[A-Z]{{2}}[0-9]{{2}}(?:(?!\x20(?:{codes})[0-9]{{2}})\x20?+[A-Z0-9]){{11,30}}+"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 #: The base kinds, in the order in which spans that start together are listed.
 BASE = (
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda m: F.lit(True), hint="@"),
@@ -77,7 +95,7 @@ BASE = (
 
 #: Kinds that add to the base.
 MORE = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])", account),
+    Kind("iban", _account_pattern(), account),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(000|666|9)|-00-|-0000$"), 0.4, "-", r"(?i)\b(ssn|social security|tax id)\b", r"(?i)\b(part|model|order|item)\b"),
 )
 KINDS = BASE + MORE
