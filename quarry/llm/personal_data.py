@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters on either side of a span in which context words count.
+#: Characters on either side of a span, or of a list of spans, in which context words count.
 NEAR = 40
 #: A span is personal data from this score on.
 ENOUGH = 0.5
@@ -28,7 +28,8 @@ ENOUGH = 0.5
 class Kind:
     """``pattern`` proposes, ``check`` confirms a match, ``score`` is that of a
     confirmed one.  ``hint``: a cheap text that every match holds.  A match of
-    ``for_words`` nearby adds 0.5 to the score, one of ``against`` takes 0.5."""
+    ``for_words`` nearby adds 0.5 to the score, also from beyond other matches.  One
+    of ``against`` takes 0.5 if no other match lies between."""
 
     name: str
     pattern: str
@@ -109,18 +110,45 @@ def _matches(text: Column, kind: Kind) -> tuple[Column, Column]:
     return F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern, -1)
 
 
-def _confirmed(kind: Kind, match: Column, before: Column, after: Column) -> Column:
-    ok = kind.check(match)
+def _context(gaps: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """The text near each match, from the gaps on one side of the matches.  ``join``
+    adds a gap to the text so far and cuts it.  Matches leave a space, and a short
+    gap without letters continues a list, whose members share what is near it."""
+    none = F.array().cast("array<string>")
+    start = F.struct(F.lit("").alias("near"), F.array().cast("array<array<string>>").alias("full"), none.alias("now"))
+
+    def step(a: Column, gap: Column) -> Column:
+        listed = ~gap.rlike(r"\p{L}") & (F.length(gap) <= NEAR)
+        near = F.when(listed, a["near"]).otherwise(join(a["near"], gap))
+        whole = F.size(a["now"]) >= _BLOCK
+        return F.struct(
+            near.alias("near"),
+            F.when(whole, F.concat(a["full"], F.array(a["now"]))).otherwise(a["full"]).alias("full"),
+            F.concat(F.when(whole, none).otherwise(a["now"]), F.array(near)).alias("now"),
+        )
+
+    return F.aggregate(gaps, start, step, lambda a: F.flatten(F.concat(a["full"], F.array(a["now"]))))
+
+
+def _confirmed(kind: Kind, m: Column) -> Column:
+    ok = kind.check(m["match"])
     if not kind.for_words:
         return ok
-    near = F.concat(F.right(before, F.lit(NEAR)), F.lit(" \n "), F.left(after, F.lit(NEAR)))
-    score = kind.score + F.when(near.rlike(kind.for_words), 0.5).otherwise(0.0) - F.when(near.rlike(kind.against), 0.5).otherwise(0.0)
+    between = F.concat(F.right(m["before"], F.lit(NEAR)), F.lit(" \n "), F.left(m["after"], F.lit(NEAR)))
+    near = F.concat(m["near_before"], F.lit(" \n "), m["near_after"])
+    score = kind.score + F.when(near.rlike(kind.for_words), 0.5).otherwise(0.0) - F.when(between.rlike(kind.against), 0.5).otherwise(0.0)
     return ok & (score >= ENOUGH)
 
 
-def _triples(matches: Column, gaps: Column) -> Column:
-    """Each match with the texts before and after it."""
-    return F.arrays_zip(matches.alias("match"), F.slice(gaps, F.lit(1), F.size(matches)).alias("before"), F.slice(gaps, F.lit(2), F.size(matches)).alias("after"))
+def _found(kind: Kind, matches: Column, gaps: Column) -> Column:
+    """Each match with the texts before and after it, up to the next match, and
+    what is near it if the kind has context words."""
+    before, after = F.slice(gaps, F.lit(1), F.size(matches)), F.slice(gaps, F.lit(2), F.size(matches))
+    columns = [matches.alias("match"), before.alias("before"), after.alias("after")]
+    if kind.for_words:
+        ahead = _context(F.reverse(after), lambda near, gap: F.left(F.concat(gap, F.lit(" "), near), F.lit(NEAR)))
+        columns += [_context(before, lambda near, gap: F.right(F.concat(near, F.lit(" "), gap), F.lit(NEAR))).alias("near_before"), F.reverse(ahead).alias("near_after")]
+    return F.arrays_zip(*columns)
 
 
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
@@ -139,10 +167,10 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
         return F.struct(
             end.alias("at"),
             F.when(whole, F.concat(a["full"], F.array(a["now"]))).otherwise(a["full"]).alias("full"),
-            F.when(_confirmed(kind, m["match"], m["before"], m["after"]), F.concat(kept, F.array(span))).otherwise(kept).alias("now"),
+            F.when(_confirmed(kind, m), F.concat(kept, F.array(span))).otherwise(kept).alias("now"),
         )
 
-    found = F.aggregate(_triples(matches, gaps), start, step, lambda a: F.flatten(F.concat(a["full"], F.array(a["now"]))))
+    found = F.aggregate(_found(kind, matches, gaps), start, step, lambda a: F.flatten(F.concat(a["full"], F.array(a["now"]))))
     return F.when(_may_hold(text, kind), found).otherwise(none)
 
 
@@ -171,10 +199,10 @@ def _masked(text: Column, kind: Kind) -> Column:
     matches, gaps = _matches(text, kind)
 
     def said(m: Column) -> Column:
-        found = _confirmed(kind, m["match"], m["before"], m["after"])
+        found = _confirmed(kind, m)
         return F.concat(m["before"], F.when(found, f"<{kind.name}>").otherwise(m["match"]))
 
-    parts = F.transform(_triples(matches, gaps), said)
+    parts = F.transform(_found(kind, matches, gaps), said)
     return F.when(_may_hold(text, kind), F.concat(F.array_join(parts, ""), F.element_at(gaps, -1))).otherwise(text)
 
 
