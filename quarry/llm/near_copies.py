@@ -263,7 +263,8 @@ def near_copies(docs: DataFrame, join: Join = Join()) -> DataFrame:
     met = nodes.groupBy("key1", "key2").agg(F.map_from_entries(F.collect_list(F.struct("run", "node"))).alias("m"))
     met = met.select("key1", "key2", F.transform(F.sequence(F.lit(0), F.lit(join.runs - 1)), lambda r: F.coalesce(F.try_element_at("m", r), F.lit(0))).alias("met"))
     rows = _in_blocks(nodes).join(met, ["key1", "key2"]).join(sets.drop("nodes"), ["key1", "key2"])
-    groups = max(1, nodes.count() // 20_000)
+    # A set of a large node is there once for each of its blocks.
+    groups = max(1, (nodes.agg(F.sum("parts")).first()[0] or 0) // 20_000)
     group = F.pmod("cell", F.lit(groups))
     fields = "key1 long, key2 long, run int, cell long, own int, copies long, rep long, met array<long>"
     likely = stored(rows.groupBy(group).applyInArrow(_likely(join), fields), "near-copy-pairs")
