@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import frames, main_text, mixing, near_copies, packing, personal_data, placement, quality, repeats, vector_search
+from quarry.llm import best_fit, frames, main_text, mixing, near_copies, packing, personal_data, placement, quality, repeats, vector_search, whitening
 from quarry.llm.tokens import default_vocabulary
 from quarry.sources.tables import read_table
 
@@ -68,3 +68,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies of every document, and its number of links."""
     return near_copies.near_copies(read_table(spark, folder, "documents"))
+
+
+def fewest_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, whole if it fits, in as few sequences of at most 2,048 ids as possible."""
+    return best_fit.pack(read_table(spark, folder, "documents"), default_vocabulary())
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the four components that vary most, scaled to unit variance."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", whitening.whole_numbers(F.col("embedding")).alias("x"))
+    return whitening.whiten(vectors)

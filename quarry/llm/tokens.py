@@ -18,10 +18,14 @@ from functools import cache
 from tokenizers import Tokenizer
 
 TOKENIZER = "byte_bpe_50k.json"
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
+#: Longer words are rare and large, so their ids are not kept.
+KEPT_LENGTH = 64
 
 #: Letters that may follow a space in one piece, then ASCII marks other than the apostrophe.
 _PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+#: A line break between two words is a piece of its own.
+_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 
 
 def default_vocabulary() -> str:
@@ -66,18 +70,19 @@ class Encoder:
             else:
                 spelled = piece.encode().decode("latin-1").translate(self.letters)
             ids = _packed([t.id for t in self.model.tokenize(spelled)])
-            self.pieces[piece] = ids
+            if len(piece) <= KEPT_LENGTH:
+                self.pieces[piece] = ids
         return ids
 
-    def _stretch(self, text: str) -> bytes:
+    def _line(self, text: str) -> bytes:
         plain = _PLAIN.fullmatch(text)
         if plain:
             return self._piece(plain[1]) + (self._piece(plain[2]) if plain[2] else b"")
-        left, line, right = text.partition("\n")
-        if line and left and right and not left[-1].isspace() and not right[0].isspace():
-            return self._stretch(left) + self._piece("\n") + self._stretch(right)
         return _packed(self.library.encode(text, add_special_tokens=False).ids)
 
+    def _stretch(self, text: str) -> bytes:
+        return self._piece("\n").join(map(self._line, _BREAK.split(text)))
+
     def _by_stretches(self, words: list[str]) -> bytes:
         """A space after white space belongs to the stretch before it."""
         out, now = [], words[0]
@@ -104,7 +109,9 @@ class Encoder:
                     word = words[i]
                     if not word or word[-1].isspace():
                         return self._by_stretches(words)
-                    ids[i] = known[word] = known.get(word) or self._stretch(" " + word)
+                    ids[i] = known.get(word) or self._stretch(" " + word)
+                    if len(word) <= KEPT_LENGTH:
+                        known[word] = ids[i]
         ids[0] = self._stretch(words[0])
         return b"".join(ids)
 
