@@ -27,6 +27,31 @@ def metric_columns(wall: Column | None = None) -> list[Column]:
     ]
 
 
+def report(calls: DataFrame, slow_ms: int = 2000) -> DataFrame:
+    """Load, errors and latency per function and UTC day.
+
+    Percentiles are latencies that occur: the smallest that enough calls don't exceed.
+    Calls are first counted per latency, so a busy function costs a task no more rows
+    than it has different latencies.
+    """
+    day = F.to_date(F.to_utc_timestamp("started_at", F.current_timezone()))
+    rows = one_per_call(calls).select(*metric_columns(), "cpu_s", day.alias("day"))
+    counts = rows.groupBy("func", "day", "latency_ms").agg(
+        F.count("*").alias("n"), F.count_if(~F.col("status").eqNullSafe("ok")).alias("failed"), F.sum("cpu_s").alias("cpu_s")
+    )
+    group = Window.partitionBy("func", "day")
+    counts = counts.withColumns({"upto": F.sum("n").over(group.orderBy("latency_ms")), "all": F.sum("n").over(group)})
+    reached = lambda share: F.min(F.when(F.col("upto") * 100 >= F.col("all") * share, F.col("latency_ms")))
+    return counts.groupBy("func", "day").agg(
+        F.sum("n").alias("calls"),
+        F.sum("failed").alias("errors"),
+        F.sum(F.when(F.col("latency_ms") >= slow_ms, F.col("n")).otherwise(0)).alias("slow"),
+        reached(50).alias("p50_ms"),
+        reached(95).alias("p95_ms"),
+        F.sum("cpu_s").alias("cpu_s"),
+    )
+
+
 def one_per_call(calls: DataFrame) -> DataFrame:
     """Retried log rows are exact copies: keep one row per call_id (partial aggregation)."""
     return calls.dropDuplicates(["call_id"])

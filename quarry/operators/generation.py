@@ -56,6 +56,22 @@ def extractive_model() -> Callable[[str], str]:
 DEFAULT_PROVIDERS: list[Provider] = [("extractive", extractive_model)]
 
 
+def outline_model() -> Callable[[str], str]:
+    """An offline writer: the ``Topic:`` of the prompt as title, and a section for each
+    block of its ``Context:``, headed by the block's first line."""
+
+    def run(prompt: str) -> str:
+        head, _, facts = prompt.partition("Context:\n")
+        topic = head.partition("Topic: ")[2].partition("\n")[0]
+        sections = [block.partition("\n") for block in facts.split("\n\n") if block.strip()]
+        return "\n\n".join([f"# {topic}", *(f"## {title}\n\n{text}" if text else title for title, _, text in sections)])
+
+    return run
+
+
+DRAFT_PROVIDERS: list[Provider] = [("outline", outline_model)]
+
+
 def complete_col(prompt: Column, providers: list[Provider] = DEFAULT_PROVIDERS) -> Column:
     """``struct(output, provider, error)`` per prompt; a null prompt is not sent anywhere."""
 

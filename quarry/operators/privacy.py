@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +65,36 @@ def sensitive_audit(df: DataFrame) -> DataFrame:
     )
 
 
+def blank_out(text: str, patterns: list[re.Pattern], word: str = "SENSITIVE") -> tuple[str, int]:
+    """``text`` with each unbroken run of matched characters replaced by ``word``, and their number.
+
+    Every pattern is searched in the original text; matches that overlap or touch are one run.
+    """
+    out, end, runs = [], 0, 0
+    for start, stop in sorted(m.span() for p in patterns for m in p.finditer(text)):
+        if start > end or not runs:
+            out += [text[end:start], word]
+            runs += 1
+        end = max(end, stop)
+    return "".join([*out, text[end:]]), runs
+
+
+def blanked(segments: DataFrame) -> DataFrame:
+    """Publishable speech: ``segment_id, media_id, seq, safe_text, replaced, rules``.
+
+    Only texts that the native rules match are handed to Python.
+    """
+
+    def run(texts: pd.Series) -> pd.DataFrame:
+        patterns = [re.compile(p) for p in TEXT_RULES.values()]
+        return pd.DataFrame([(None, 0) if t is None else blank_out(t, patterns) for t in texts], columns=["text", "runs"])
+
+    rows = segments.withColumn("rules", text_rules("text", with_literals=False))
+    safe = F.pandas_udf(run, "struct<text:string,runs:int>")(F.when(F.size("rules") > 0, F.col("text")))
+    rows = rows.withColumn("safe", safe)
+    return rows.select("segment_id", "media_id", "seq", F.coalesce("safe.text", "text").alias("safe_text"), F.coalesce("safe.runs", F.lit(0)).alias("replaced"), "rules")
+
+
 def flag_sensitive_tokens(tokens: DataFrame) -> DataFrame:
     return (
         tokens.select("token_id", "media_id", "t", "bbox", screen_rules(F.col("text")).alias("rules"))

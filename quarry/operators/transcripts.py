@@ -1,10 +1,8 @@
 """Timed text: stitched scripts, caption scripts, subtitle cues and slide outlines.
 
-Normalisation, filtering and de-duplication of re-delivered rows run as
-native expressions before any grouping.  The two order-dependent folds that
-native expressions cannot state (overlap removal against the accumulated
-script, and near-duplicate removal against kept lines) run once per media
-in ``applyInPandas`` over pre-trimmed columns only.
+Everything is native but for two folds: overlap removal between consecutive
+segments (see ``speech``), and near-duplicate removal against kept lines, which runs
+once per media in ``applyInPandas`` over pre-trimmed columns only.
 """
 
 from __future__ import annotations
@@ -16,17 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import (
+    WS,
     collapse_ws,
     null_as_empty,
     sentence_per_line,
     space_before_punct_removed,
-    squash,
     ustrip,
 )
-
-MAX_OVERLAP = 12
-NO_SPEECH_MAX = 0.75
-
+from quarry.operators import speech
+from quarry.operators.ordered import PLACE, in_ranges, numbered, with_running
 
 def finish_script(joined: Column, strip_before_breaks: bool = True) -> Column:
     """Punctuation spacing, collapsed white space and one sentence per line."""
@@ -34,55 +30,19 @@ def finish_script(joined: Column, strip_before_breaks: bool = True) -> Column:
     return ustrip(sentence_per_line(s))
 
 
-def stitch_words(pieces: list[list[str]], max_overlap: int = MAX_OVERLAP) -> tuple[list[str], int]:
-    """Append word lists, dropping from each the longest prefix equal to the end of what is kept."""
-    tail: list[str] = []
-    kept_words = 0
-    out: list[str] = []
-    for words in pieces:
-        m = min(max_overlap, kept_words, len(words))
-        n = 0
-        for k in range(m, 0, -1):
-            if words[:k] == tail[-k:]:
-                n = k
-                break
-        rest = words[n:]
-        if not rest:
-            continue
-        out.append(" ".join(rest))
-        tail = (tail + rest)[-max_overlap:]
-        kept_words += len(rest)
-    return out, len(out)
-
-
-STITCH_SCHEMA = "media_id long, joined string, segments_used int"
-
-
-def _stitch_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["seq", "segment_id"])
-    media = pdf["media_id"].iloc[0]
-    pieces = [t.split(" ") for t, ok in zip(pdf["norm"], pdf["eligible"]) if ok]
-    out, used = stitch_words(pieces)
-    return pd.DataFrame({"media_id": [media], "joined": [" ".join(out)], "segments_used": [used]})
-
-
 def stitch_segments(segments: DataFrame) -> DataFrame:
     """One script per media: overlap-free, non-speech skipped, one sentence per line.
 
-    ``segments`` has ``segment_id, media_id, seq, text, no_speech_prob``;
-    copies with the same ``segment_id`` count once.
+    ``segments`` is as in :func:`quarry.operators.speech.kept_pieces`, which removes the
+    overlap range by range; only the finished texts are joined per media.
     """
-    seg = segments.dropDuplicates(["segment_id"]).select(
-        "media_id",
-        "seq",
-        "segment_id",
-        squash(null_as_empty(F.col("text"))).alias("norm"),
-        ((squash(null_as_empty(F.col("text"))) != "") & (F.coalesce(F.col("no_speech_prob"), F.lit(0.0)) <= NO_SPEECH_MAX)).alias(
-            "eligible"
-        ),
+    pieces = speech.kept_pieces(segments).groupBy("media_id").agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("place", "piece")))["piece"], " ").alias("joined"),
+        F.count("*").cast("int").alias("used"),
     )
-    stitched = seg.groupBy("media_id").applyInPandas(_stitch_group, STITCH_SCHEMA)
-    return stitched.select("media_id", finish_script(F.col("joined")).alias("script"), "segments_used")
+    stitched = segments.select("media_id").distinct().join(pieces, "media_id", "left")
+    script = finish_script(F.coalesce("joined", F.lit("")))
+    return stitched.select("media_id", script.alias("script"), F.coalesce("used", F.lit(0)).alias("segments_used"))
 
 
 def join_captions(fragments: DataFrame, key: str, order: list[str], text: str = "text") -> DataFrame:
@@ -107,19 +67,57 @@ def srt_time(seconds: Column) -> Column:
     )
 
 
+def spoken_lines(segments: DataFrame) -> DataFrame:
+    """The segments with text, each once, with the stripped text as ``cue``."""
+    return speech.one_per_segment(segments).withColumn("cue", ustrip(null_as_empty(F.col("text")))).where("cue != ''")
+
+
+def timed_cue(t0: str = "t0", t1: str = "t1", text: str = "text") -> list[Column]:
+    """The columns of a cue: media, number, start, end and text."""
+    return [F.col("media_id"), F.col("cue_no"), srt_time(F.col(t0)).alias("start_time"), srt_time(F.col(t1)).alias("end_time"), F.col(text).alias("text")]
+
+
 def subtitle_cues(segments: DataFrame) -> DataFrame:
     """Numbered cues from segments with non-blank text, in (seq, segment_id) order."""
-    seg = segments.dropDuplicates(["segment_id"]).withColumn("cue", ustrip(null_as_empty(F.col("text")))).where(
-        F.col("cue") != ""
-    )
-    w = Window.partitionBy("media_id").orderBy("seq", "segment_id")
-    return seg.select(
-        "media_id",
-        F.row_number().over(w).cast("int").alias("cue_no"),
-        srt_time(F.col("t0")).alias("start_time"),
-        srt_time(F.col("t1")).alias("end_time"),
-        F.col("cue").alias("text"),
-    )
+    return numbered(spoken_lines(segments), ["media_id"], ["seq", "segment_id"], "cue_no").select(*timed_cue(text="cue"))
+
+
+def retimed_cues(segments: DataFrame, ranges: DataFrame, width: float = 60.0) -> DataFrame:
+    """Cues on the clock of a video of which only ``ranges`` are left.
+
+    ``ranges`` holds ``media_id, range_no, t0, t1``, played in the order of ``range_no``.  A cue
+    is shown in every range with which it shares time, so one across a cut is shown twice.
+    Cues and ranges meet by minute, which keeps a long video in many tasks.
+    Returns ``media_id, cue_no, t0, t1, text``.
+    """
+    kept = ranges.select("media_id", "range_no", F.col("t0").alias("s"), F.col("t1").alias("e")).where("e > s")
+    kept = with_running(in_ranges(kept, ["media_id"], ["range_no"]), ["media_id"], ahead=("sum", F.col("e") - F.col("s"))).drop(*PLACE)
+    spans = kept.groupBy("media_id").agg(F.min("s").alias("first"), F.max("e").alias("last"))
+    cues = spoken_lines(segments).join(spans, "media_id").where("t1 > t0 and t1 > first and t0 < last")
+
+    def by_minute(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+        first = F.floor(start / width)
+        return rows.withColumn("from_minute", first).withColumn("minute", F.explode(F.sequence(first, F.floor(end / width))))
+
+    cues = by_minute(cues.select("media_id", "seq", "segment_id", "t0", "t1", "cue", "first", "last"), F.greatest("t0", "first"), F.least("t1", "last"))
+    kept = by_minute(kept, F.col("s"), F.col("e")).withColumnRenamed("from_minute", "range_minute")
+    met = cues.join(kept, ["media_id", "minute"]).where(F.col("minute") == F.greatest("from_minute", "range_minute"))
+    shown = met.withColumns({"a": F.greatest("t0", "s"), "b": F.least("t1", "e")}).where("b > a")
+    shown = numbered(shown, ["media_id"], ["range_no", "seq", "segment_id"], "cue_no")
+    clock = lambda t: F.round(F.col("ahead") + F.col(t) - F.col("s"), 3)
+    return shown.select("media_id", "cue_no", clock("a").alias("t0"), clock("b").alias("t1"), F.col("cue").alias("text"))
+
+
+def spread_sentences(scripts: DataFrame, durations: DataFrame) -> DataFrame:
+    """The sentences of each ``script``, spread evenly over the media's ``duration``.
+
+    Returns ``media_id, cue_no, t0, t1, text``; the cues leave no gap and end with the track.
+    """
+    rows = scripts.join(durations.where("duration > 0"), "media_id")
+    said = F.filter(F.split("script", "(?<=[.!?])" + WS + "+"), lambda s: s != "")
+    rows = rows.withColumn("n", F.size(said)).select("media_id", "duration", "n", F.posexplode(said).alias("i", "text"))
+    time = lambda i: i * F.col("duration") / F.col("n")
+    return rows.select("media_id", (F.col("i") + 1).alias("cue_no"), time(F.col("i")).alias("t0"), time(F.col("i") + 1).alias("t1"), "text")
 
 
 def write_srt(cues: DataFrame, out: str) -> None:

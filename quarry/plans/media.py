@@ -6,10 +6,11 @@ Decoding and rendering happen elsewhere; these jobs compute the decisions
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import intervals, media
+from quarry.operators import calls, intervals, media
+from quarry.operators.ordered import numbered
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
@@ -63,17 +64,19 @@ def trim_plan(spark: SparkSession, folder: str, pad: float = 0.10, min_len: floa
         "media_id", F.lit(0).alias("_ord"), F.lit(0.0).alias("k0"), F.least(F.lit(fallback_s), F.col("duration")).alias("k1")
     )
     allk = keeps.unionByName(none_left)
-    w = Window.partitionBy("media_id").orderBy("_ord")
-    return allk.select(
+    return numbered(allk, ["media_id"], ["_ord"], "range_no", start=0).select(
         "media_id",
-        (F.row_number().over(w) - 1).cast("int").alias("range_no"),
+        "range_no",
         F.round("k0", 3).alias("t0"),
         F.round("k1", 3).alias("t1"),
     )
 
 
+def call_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, errors and latency of every monitored function per day."""
+    return calls.report(read_table(spark, folder, "call_records"))
+
+
 def call_metrics(spark: SparkSession, folder: str, slow_ms: int = 2000, sample_rate: int = 1) -> DataFrame:
     """Resource metrics of monitored calls of at least ``slow_ms``, one row per call."""
-    from quarry.operators.calls import metrics
-
-    return metrics(read_table(spark, folder, "call_records"), slow_ms, sample_rate)
+    return calls.metrics(read_table(spark, folder, "call_records"), slow_ms, sample_rate)
