@@ -151,20 +151,27 @@ def search_response_col(c: Column) -> Column:
     return F.pandas_udf(run, SNIPPETS)(c)
 
 
-def _tree_text(node, out: list[str]) -> None:
-    """Depth-first text of a rich-text tree; paragraphs and headings end with a newline."""
-    if isinstance(node, dict):
-        if node.get("type") == "text":
-            text = node.get("text")
-            if isinstance(text, str):
-                out.append(text)
-        for child in node.get("content") or []:
-            _tree_text(child, out)
-        if node.get("type") in ("paragraph", "heading"):
-            out.append("\n")
-    elif isinstance(node, list):
-        for child in node:
-            _tree_text(child, out)
+def rich_text(tree: dict | list) -> str:
+    """The text of a rich-text document in reading order, a line per paragraph or heading.
+
+    Open nodes wait on a stack, so documents may be nested to any depth.
+    """
+    parts, waiting = [], [tree]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, str):
+            parts.append(node)
+        elif isinstance(node, list):
+            waiting += reversed([child for child in node if not isinstance(child, str)])
+        elif isinstance(node, dict):
+            kind, text = node.get("type"), node.get("text")
+            if kind in ("paragraph", "heading"):
+                waiting.append("\n")
+            if isinstance(node.get("content"), list):
+                waiting.append(node["content"])
+            if kind == "text" and isinstance(text, str):
+                waiting.append(text)
+    return "".join(parts)
 
 
 def description_text(payload: str | None) -> str | None:
@@ -186,9 +193,7 @@ def description_text(payload: str | None) -> str | None:
     if isinstance(desc, str):
         return desc.strip()
     if isinstance(desc, (dict, list)):
-        out: list[str] = []
-        _tree_text(desc, out)
-        return "".join(out).strip()
+        return rich_text(desc).strip()
     return str(desc).strip()
 
 

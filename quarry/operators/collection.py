@@ -116,15 +116,73 @@ def reply_vector(body: Column) -> Column:
     return F.coalesce(*ok)
 
 
-def normalize_replies(replies: DataFrame) -> DataFrame:
-    """Embedding-service replies to vectors, or a reject reason per reply."""
+def normalize_replies(replies: DataFrame, width: int | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Embedding-service replies to vectors, or a reject reason per reply.
+
+    With ``width``, vectors of another length are rejected too.  ``keep`` names more
+    columns of the replies to return.
+    """
     is_object = F.json_object_keys(F.col("body")).isNotNull()
     vec = reply_vector(F.col("body"))
     reason = F.when(~is_object, F.lit("bad_json")).when(vec.isNull(), F.lit("no_vector"))
+    if width is not None:
+        reason = reason.when(F.size(vec) != width, F.lit("bad_width"))
     return replies.select(
         "reply_id",
         "request_key",
         F.when(reason.isNull(), vec.cast("array<float>")).alias("embedding"),
         F.when(reason.isNull(), F.size(vec)).cast("int").alias("dim"),
         reason.alias("reject_reason"),
+        *(keep or []),
     )
+
+
+def points_of_replies(replies: DataFrame) -> DataFrame:
+    """Per model and request, the point of the latest accepted reply.
+
+    A request key is ``source::chunk``; where no whole number follows the last ``::``, all
+    of it is the source.
+    """
+    accepted = replies.where("reject_reason is null").select("model", "request_key", "received_at", "reply_id", "embedding")
+    latest = pick_per_key(accepted, ["model", "request_key"], ["received_at", "reply_id"])
+    parts = "(?s)^(.*)::([0-9]+)$"
+    chunk = F.regexp_extract("request_key", parts, 2).try_cast("int")
+    return latest.select(
+        "model",
+        uuid5(F.col("request_key")).alias("point_id"),
+        F.when(chunk.isNull(), F.col("request_key")).otherwise(F.regexp_extract("request_key", parts, 1)).alias("source"),
+        chunk.alias("chunk"),
+        "embedding",
+        "reply_id",
+    )
+
+
+def unanswered(replies: DataFrame) -> DataFrame:
+    """Requests to send again: those without an accepted reply, how often they were
+    answered, and why the last answer was refused."""
+    latest = F.struct("received_at", "reply_id")
+    requests = replies.groupBy("model", "request_key").agg(
+        F.count("*").alias("replies"), F.max_by("reject_reason", latest).alias("last_reason"), F.count_if(F.col("reject_reason").isNull()).alias("accepted")
+    )
+    return requests.where("accepted = 0").drop("accepted")
+
+
+def write_points(points: DataFrame, path: str, metric: str = "cosine") -> DataFrame:
+    """Store points as a new Parquet table and its dimension and metric beside it, in ``<path>-info``."""
+    points.write.parquet(path)
+    stored = points.sparkSession.read.schema(points.schema).parquet(path)
+    about = stored.agg(F.max(F.size("embedding")).alias("dim"), F.count("*").alias("points")).withColumn("metric", F.lit(metric))
+    about.write.parquet(f"{path}-info")
+    return stored
+
+
+def insert_points(points: DataFrame, path: str) -> DataFrame:
+    """Append the points whose ids the Parquet table at ``path`` lacks, and return the table.
+
+    A missing table is created.  Of new points that share an id, one is taken.
+    """
+    spark = points.sparkSession
+    points.limit(0).write.mode("append").parquet(path)
+    table = lambda: spark.read.schema(points.schema).parquet(path)
+    points.dropDuplicates(["point_id"]).join(table().select("point_id"), "point_id", "left_anti").select(*points.columns).write.mode("append").parquet(path)
+    return table()

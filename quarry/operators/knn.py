@@ -1,203 +1,96 @@
 """Top-k similarity search of query vectors against a point table.
 
-Plan: the point table is scanned once in parallel.  Each task multiplies its
-Arrow batches of point vectors by the query matrix with numpy, keeps a
-running top-k per query, and emits at most ``k`` (plus exact ties) rows per
-query and partition.  A final ``row_number() <= k`` per query, which Spark
-plans as a partial ``WindowGroupLimit`` before its shuffle, picks the global
-top-k.  Only those small candidate rows are shuffled; the points never are.
-
-The query side travels to the executors as a broadcast variable.  Its size
-is measured first; query sets larger than ``max_broadcast_bytes`` are split
-into hash blocks that each fit, and every block is searched in turn, so the
-broadcast stays bounded however many queries arrive.
-
-Options restrict which (query, point) pairs may match, before ranking:
-a minimum score, per-query payload equality filters, and per-query probe
-cells (the approximate search of ``ivf``).
+Points are dealt into blocks and queries into groups, and Spark brings each block together with
+each group that it can matter to.  One task scores one pair of them with a matrix product
+and returns k rows per query, so its memory is bounded and no vector passes through the
+driver.  A last ranking per query, which Spark limits before its shuffle, picks the overall
+top k.
+
+With cells (see ``ivf``), a block holds points of one cell, and a query goes only to the
+cells that it probes.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
-_QUERY_BLOCK = 1024  # query columns scored per matrix product inside a task
-
-
-@dataclass
-class _QueryBlock:
-    qids: np.ndarray
-    vecs: np.ndarray  # (m, d) float64
-    norms: np.ndarray
-    filters: list[dict] | None = None
-    filter_keys: list[str] = field(default_factory=list)
-    probes: np.ndarray | None = None  # (m, n_cells) bool
-
-
-def _vectors(arr: pa.Array, dim: int) -> np.ndarray:
-    if len(arr) == 0:
-        return np.zeros((0, dim))
-    if isinstance(arr, pa.ChunkedArray):
-        arr = arr.combine_chunks()
-    flat = arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return flat.reshape(len(arr), dim)
-
-
-def _topk_candidates(scores: np.ndarray, k: int):
-    """Rows of the top-k per column, keeping every tie of the k-th value."""
-    n = scores.shape[0]
-    if n <= k:
-        mask = np.isfinite(scores)
-    else:
-        kth = np.partition(scores, n - k, axis=0)[n - k]
-        mask = (scores >= kth[None, :]) & np.isfinite(scores)
-    return np.nonzero(mask)
-
-
-def _reduce(q: np.ndarray, pid: np.ndarray, s: np.ndarray, k: int):
-    """Keep the top-k per query ordered by (score desc, point id asc)."""
-    order = np.lexsort((pid, -s, q))
-    q, pid, s = q[order], pid[order], s[order]
-    if len(q) == 0:
-        return q, pid, s
-    starts = np.r_[0, np.nonzero(np.diff(q))[0] + 1]
-    rank = np.arange(len(q)) - np.repeat(starts, np.diff(np.r_[starts, len(q)]))
-    keep = rank < k
-    return q[keep], pid[keep], s[keep]
-
-
-def _scorer(block_bc, k: int, metric: str, dim: int, min_score, key: str, vec: str, cell: str | None):
-    def run(batches):
-        blk: _QueryBlock = block_bc.value
-        m = len(blk.qids)
-        acc_q, acc_p, acc_s = [], [], []
-        held = 0
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0 or m == 0:
-                continue
-            pids = np.asarray(batch.column(key).to_pylist(), dtype=object)
-            P = _vectors(batch.column(vec), dim)
-            pn = np.sqrt(np.einsum("ij,ij->i", P, P))
-            fmask = None
-            if blk.filters is not None:
-                cols = {
-                    fk: np.asarray(batch.column(f"_f{i}").to_pylist(), dtype=object)
-                    for i, fk in enumerate(blk.filter_keys)
-                }
-                fmask = np.ones((n, m), dtype=bool)
-                cache = {}
-                for j, flt in enumerate(blk.filters):
-                    sig = tuple(sorted(flt.items()))
-                    if sig not in cache:
-                        mk = np.ones(n, dtype=bool)
-                        for fk, fv in sig:
-                            mk &= cols[fk] == fv
-                        cache[sig] = mk
-                    fmask[:, j] = cache[sig]
-            if cell is not None:
-                # Score each point only against the queries that probe its cell.
-                cells = np.asarray(batch.column(cell).to_numpy(zero_copy_only=False), dtype=np.int64)
-                for c in np.unique(cells):
-                    rows = np.nonzero(cells == c)[0]
-                    qs = np.nonzero(blk.probes[:, c])[0]
-                    if len(qs) == 0:
-                        continue
-                    dots = P[rows] @ blk.vecs[qs].T
-                    denom = pn[rows, None] * blk.norms[None, qs]
-                    with np.errstate(divide="ignore", invalid="ignore"):
-                        S = dots / denom
-                    S[~(denom > 0)] = -np.inf
-                    if min_score is not None:
-                        S[S < min_score] = -np.inf
-                    if fmask is not None:
-                        S[~fmask[np.ix_(rows, qs)]] = -np.inf
-                    r, cq = _topk_candidates(S, k)
-                    acc_q.append(qs[cq])
-                    acc_p.append(pids[rows[r]])
-                    acc_s.append(S[r, cq])
-                    held += len(r)
-                if held > 4 * k * m + 100_000:
-                    q, p, s = _reduce(np.concatenate(acc_q), np.concatenate(acc_p), np.concatenate(acc_s), k)
-                    acc_q, acc_p, acc_s, held = [q], [p], [s], len(q)
-                continue
-            for lo in range(0, m, _QUERY_BLOCK):
-                hi = min(m, lo + _QUERY_BLOCK)
-                Q = blk.vecs[lo:hi]
-                dots = P @ Q.T
-                if metric == "cosine":
-                    denom = pn[:, None] * blk.norms[None, lo:hi]
-                    with np.errstate(divide="ignore", invalid="ignore"):
-                        S = dots / denom
-                    S[~(denom > 0)] = -np.inf
-                    if min_score is not None:
-                        S[S < min_score] = -np.inf
-                elif metric == "l2":
-                    qn2 = blk.norms[lo:hi] ** 2
-                    S = -(pn[:, None] ** 2 + qn2[None, :] - 2.0 * dots)
-                else:
-                    raise ValueError(metric)
-                if fmask is not None:
-                    S[~fmask[:, lo:hi]] = -np.inf
-                if metric == "l2":
-                    # widen by a relative margin, then rescore candidates exactly
-                    kk = min(k + 8, n)
-                    r, c = _topk_candidates(S, kk)
-                    exact = -np.sum((P[r] - Q[c]) ** 2, axis=1)
-                    sc = exact
-                else:
-                    r, c = _topk_candidates(S, k)
-                    sc = S[r, c]
-                acc_q.append(c + lo)
-                acc_p.append(pids[r])
-                acc_s.append(sc)
-                held += len(r)
-            if held > 4 * k * m + 100_000:
-                q, p, s = _reduce(np.concatenate(acc_q), np.concatenate(acc_p), np.concatenate(acc_s), k)
-                acc_q, acc_p, acc_s, held = [q], [p], [s], len(q)
-        if not acc_q:
-            return
-        q, p, s = _reduce(np.concatenate(acc_q), np.concatenate(acc_p), np.concatenate(acc_s), k)
-        if len(q):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(blk.qids[q]), pa.array(list(p), pa.string()), pa.array(s, pa.float64())],
-                names=["_qid", "_pid", "_score"],
-            )
+from quarry.session import new_work_dir
+from quarry.sources.tables import staged
+
+#: Points of a block and queries of a group, at most about.
+BLOCK, GROUP = 65_536, 4_096
+#: Queries scored in one matrix product.
+AT_ONCE = 64
+#: Covers the rounding of a matrix product, relative to the size of the vectors.
+ROUNDING = 1e-12
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+
+
+def _scores(points: np.ndarray, query: np.ndarray, metric: str) -> np.ndarray:
+    """Exact scores, the same whatever else is in the block; greater is better."""
+    if metric == "l2":
+        return -((points - query) ** 2).sum(axis=1)
+    return (points * query).sum(axis=1) / np.sqrt((points**2).sum(axis=1) * (query**2).sum())
+
+
+def _matching(points: pa.Table, queries: pa.Table) -> np.ndarray | None:
+    """Which points' payload holds every entry of which query's filter."""
+    if "filter" not in queries.column_names:
+        return None
+    payloads = [dict(p or []) for p in points["payload"].to_pylist()]
+    filters = [frozenset(f or []) for f in queries["filter"].to_pylist()]
+    found = {f: np.array([all(p.get(k) == v for k, v in f) for p in payloads], bool) for f in set(filters)}
+    return np.stack([found[f] for f in filters], axis=1)
+
+
+def _search(k: int, metric: str, min_score: float | None, schema: pa.Schema):
+    def run(queries: pa.Table, points: pa.Table) -> pa.Table:
+        out: list[tuple] = []
+        if not len(queries) or not len(points):
+            return schema.empty_table()
+        p, ids = _matrix(points["vector"]), np.array(points["point"].to_pylist())
+        asked, q = queries["query"].to_pylist(), _matrix(queries["vector"])
+        matching = _matching(points, queries)
+        p_size, q_size = np.linalg.norm(p, axis=1)[:, None], np.linalg.norm(q, axis=1)
+        for lo in range(0, len(q), AT_ONCE):
+            part = slice(lo, lo + AT_ONCE)
+            near = p @ q[part].T
+            if metric == "l2":
+                near = 2 * near - p_size**2 - q_size[part] ** 2
+                slack = ROUNDING * (p_size.max() + q_size[part]) ** 2
+            else:
+                size = p_size * q_size[part]
+                near = np.divide(near, size, out=np.full_like(near, -np.inf), where=size > 0)
+                slack = np.full(near.shape[1], ROUNDING)
+            if matching is not None:
+                near[~matching[:, part]] = -np.inf
+            least = np.partition(near, -k, axis=0)[-k] if len(near) > k else np.full(near.shape[1], -np.inf)
+            for i in range(near.shape[1]):
+                rows = np.flatnonzero((near[:, i] >= least[i] - slack[i]) & (near[:, i] > -np.inf))
+                exact = _scores(p[rows], q[lo + i], metric)
+                if min_score is not None:
+                    rows, exact = rows[exact >= min_score], exact[exact >= min_score]
+                for j in np.lexsort((ids[rows], -exact))[:k]:
+                    out.append((asked[lo + i], str(ids[rows[j]]), float(exact[j])))
+        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema) if out else schema.empty_table()
 
     return run
 
 
-def _collect_block(qdf: DataFrame, qkey: str, qvec: str, dim: int, qfilter: str | None, qprobe: str | None, n_cells: int | None) -> _QueryBlock:
-    cols = [qkey, qvec] + ([qfilter] if qfilter else []) + ([qprobe] if qprobe else [])
-    rows = qdf.select(*cols).toArrow()
-    qids = np.asarray(rows.column(qkey).to_pylist())
-    vecs = _vectors(rows.column(qvec), dim)
-    blk = _QueryBlock(qids=qids, vecs=vecs, norms=np.sqrt(np.einsum("ij,ij->i", vecs, vecs)))
-    if qfilter:
-        blk.filters = [dict(f or []) for f in rows.column(qfilter).to_pylist()]
-        blk.filter_keys = sorted({fk for f in blk.filters for fk in f})
-    if qprobe:
-        probes = np.zeros((len(qids), n_cells), dtype=bool)
-        for i, cells in enumerate(rows.column(qprobe).to_pylist()):
-            probes[i, list(cells or [])] = True
-        blk.probes = probes
-    return blk
-
-
 def search(
     points: DataFrame,
     queries: DataFrame,
     k: int,
     *,
     metric: str = "cosine",
-    dim: int = 64,
     min_score: float | None = None,
     point_key: str = "point_id",
     point_vec: str = "embedding",
@@ -207,51 +100,43 @@ def search(
     query_filter: str | None = None,
     point_cell: str | None = None,
     query_probes: str | None = None,
-    n_cells: int | None = None,
-    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Top-k points per query: ``query_key, rank, point_key, score``.
 
     ``metric`` is ``cosine`` (score descending) or ``l2`` (squared distance
     ascending, reported as ``score``).  Ties break by point key ascending.
-    Vectors must be exactly ``dim`` wide with no nulls; zero-norm vectors
+    Vectors must all be of one width with no nulls; zero-norm vectors
     never match under cosine.  ``point_payload`` (a map column) and
     ``query_filter`` (a map column) restrict points to those whose payload
     holds every filter entry.  ``point_cell`` and ``query_probes`` restrict
     each query to points in its probed cells.
     """
-    if point_cell and metric != "cosine":
-        raise ValueError("cell-restricted search supports the cosine metric only")
-    spark = points.sparkSession
-    qkey_type = queries.schema[query_key].dataType
-    n_queries = queries.count()
-    per_query = dim * 8 + 64 + (64 * 4 if query_filter else 0) + ((n_cells or 0) if query_probes else 0)
-    n_blocks = max(1, math.ceil(n_queries * per_query / max_broadcast_bytes))
-    if n_blocks > 1:
-        queries = queries.withColumn("_block", F.pmod(F.xxhash64(query_key), F.lit(n_blocks)))
-
-    results = []
-    for b in range(n_blocks):
-        qb = queries.where(F.col("_block") == b) if n_blocks > 1 else queries
-        blk = _collect_block(qb, query_key, query_vec, dim, query_filter, query_probes, n_cells)
-        pcols = [F.col(point_key).cast("string").alias(point_key), F.col(point_vec)]
-        for i, fk in enumerate(blk.filter_keys):
-            pcols.append(F.col(point_payload)[fk].alias(f"_f{i}"))
-        if point_cell:
-            pcols.append(F.col(point_cell))
-        bc = spark.sparkContext.broadcast(blk)
-        fn = _scorer(bc, k, metric, dim, min_score, point_key, point_vec, point_cell)
-        part = points.select(*pcols).mapInArrow(fn, "_qid long, _pid string, _score double")
-        results.append(part)
-    cand = results[0]
-    for r in results[1:]:
-        cand = cand.unionByName(r)
-    w = Window.partitionBy("_qid").orderBy(F.col("_score").desc(), F.col("_pid").asc())
-    ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    score = -F.col("_score") if metric == "l2" else F.col("_score")
-    return ranked.select(
-        F.col("_qid").cast(qkey_type).alias(query_key),
-        F.col("rank").cast("int").alias("rank"),
-        F.col("_pid").alias(point_key),
-        score.alias("score"),
+    work = new_work_dir(points.sparkSession, "search")
+    key_type = dict(queries.dtypes)[query_key]
+    held = points.select(
+        F.col(point_key).cast("string").alias("point"),
+        F.col(point_vec).alias("vector"),
+        *([F.col(point_payload).alias("payload")] if query_filter else []),
+        (F.col(point_cell).cast("int") if point_cell else F.lit(0)).alias("cell"),
+    )
+    asked = queries.select(
+        F.col(query_key).alias("query"),
+        F.col(query_vec).alias("vector"),
+        *([F.col(query_filter).alias("filter")] if query_filter else []),
+        (F.col(query_probes).cast("array<int>") if query_probes else F.array(F.lit(0))).alias("cells"),
     )
+    held, asked = staged(held, f"{work}/points"), staged(asked, f"{work}/queries")
+    largest = held.groupBy("cell").count().agg(F.max("count")).first()[0] or 0
+    blocks, groups = max(1, math.ceil(largest / BLOCK)), max(1, math.ceil(asked.count() / GROUP))
+    dealt = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    deal = ["group", "cell", "block"]
+    held = held.withColumn("block", dealt("point", blocks)).withColumn("group", every(groups))
+    asked = asked.withColumn("group", dealt("query", groups)).withColumn("cell", F.explode("cells")).withColumn("block", every(blocks)).drop("cells")
+    key = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[key_type]
+    schema = pa.schema([("query", key), ("point", pa.string()), ("score", pa.float64())])
+    found = asked.groupBy(*deal).cogroup(held.groupBy(*deal)).applyInArrow(_search(k, metric, min_score, schema), f"query {key_type}, point string, score double")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "point")
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    score = -F.col("score") if metric == "l2" else F.col("score")
+    return ranked.select(F.col("query").alias(query_key), F.col("rank").cast("int").alias("rank"), F.col("point").alias(point_key), score.alias("score"))

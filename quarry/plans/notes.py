@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import splitlines
 from quarry.operators import chunking, notes
-from quarry.operators.collection import point_id
+from quarry.operators.collection import point_id, write_points
 from quarry.plans import corpus
-from quarry.plans import points as stored
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
@@ -42,16 +41,13 @@ def note_chunks(spark: SparkSession, folder: str, target: int = 800) -> DataFram
     )
 
 
-def note_to_kb(spark: SparkSession, folder: str, root: str | None = None, model: Callable | None = None) -> DataFrame:
-    """Embed the note chunks and upsert them into the notes collection at ``root``.
+def note_to_kb(spark: SparkSession, folder: str, held: DataFrame | None = None, out: str | None = None, model: Callable | None = None) -> DataFrame:
+    """Embed the note chunks and store them as a new collection in ``out`` (a new work folder if not given).
 
-    Point ids depend only on the note and chunk position, so a rerun
-    replaces the same points.
+    ``held`` is an earlier collection; its points stay unless this run has newer ones.
+    Point ids depend only on the note and chunk position.
     """
-    root = root or new_work_dir(spark, "collections/notes")
     pts = corpus.embedded(note_chunks(spark, folder), DIM, model).drop("reject_reason")
-    current, _ = stored.open_collection(spark, root)
-    if current is not None:
-        pts = current.join(pts.select("point_id"), "point_id", "left_anti").unionByName(pts)
-    m = stored.commit_version(spark, root, pts, DIM)
-    return spark.read.parquet(f"{root}/{m['version']}")
+    if held is not None:
+        pts = held.join(pts.select("point_id"), "point_id", "left_anti").unionByName(pts)
+    return write_points(pts, out or new_work_dir(spark, "collections/notes"))

@@ -8,6 +8,7 @@ top-k (joins back to text, re-ranking, context assembly) touches at most
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,29 +82,41 @@ def train_ivf_centroids(spark: SparkSession, folder: str, n_centres: int = 16, m
     return ivf.centres_frame(spark, centres, members, rounds)
 
 
-def ivf_search(points: DataFrame, queries: DataFrame, k: int = 10, n_centres: int = 16, n_probe: int = 6) -> DataFrame:
+def build_index(points: DataFrame, path: str, n_centres: int = 16) -> None:
+    """Store an index for approximate search: ``path/centres``, and ``path/points`` by cell."""
+    centres, members, rounds = ivf.train(ivf.unit_points(points), n_centres, 20, DIM)
+    ivf.centres_frame(points.sparkSession, centres, members, rounds).write.parquet(f"{path}/centres")
+    points.select("point_id", "embedding", ivf.cell_of(F.col("embedding"), centres).alias("cell")).write.partitionBy("cell").parquet(f"{path}/points")
+
+
+def index_search(spark: SparkSession, path: str, queries: DataFrame, k: int = 10, n_probe: int = 6) -> DataFrame:
     """Approximate cosine top-``k``: each query scores only the points of its ``n_probe`` nearest cells.
 
     Scores are exact cosines of the scored pairs; recall depends on
     ``n_probe`` (all cells gives exact search).
     """
-    centres, _, _ = ivf.train(ivf.unit_points(points), n_centres, 20, DIM)
-    cells = points.withColumn("_cell", ivf.cell_of(F.col("embedding"), centres))
+    centres = np.array([r.centre for r in spark.read.parquet(f"{path}/centres").orderBy("centre_id").collect()])
     probed = queries.withColumn("_probes", ivf.probe_cells(F.col("query_vec"), centres, n_probe))
-    return knn.search(cells, probed, k, point_cell="_cell", query_probes="_probes", n_cells=len(centres))
+    return knn.search(spark.read.parquet(f"{path}/points"), probed, k, point_cell="cell", query_probes="_probes")
+
 
+def _index(spark: SparkSession, folder: str, index: str | None) -> str:
+    """The stored index at ``index``, or a new one of the collection."""
+    if index is None:
+        index = new_work_dir(spark, "index")
+        build_index(points_table(spark, folder), index)
+    return index
 
-def knn_approx(spark: SparkSession, folder: str, k: int = 10, n_probe: int = 6) -> DataFrame:
-    """Approximate top-``k`` cosine search through IVF cells, with exact scores."""
-    return ivf_search(points_table(spark, folder), question_vectors(spark, folder), k, n_probe=n_probe)
 
+def knn_approx(spark: SparkSession, folder: str, k: int = 10, n_probe: int = 6, index: str | None = None) -> DataFrame:
+    """Approximate top-``k`` cosine search with exact scores, in a stored ``index`` or a new one."""
+    return index_search(spark, _index(spark, folder, index), question_vectors(spark, folder), k, n_probe)
 
-def knn_recall_eval(spark: SparkSession, folder: str, k: int = 10, n_probe: int = 6) -> DataFrame:
+
+def knn_recall_eval(spark: SparkSession, folder: str, k: int = 10, n_probe: int = 6, index: str | None = None) -> DataFrame:
     """Per question, the share of its exact top-``k`` that the approximate search returns; a null-key row holds the mean."""
-    pts = points_table(spark, folder)
-    qs = question_vectors(spark, folder)
-    exact = knn.search(pts, qs, k).select("question_id", "point_id")
-    approx = ivf_search(pts, qs, k, n_probe=n_probe).select("question_id", "point_id", F.lit(1).alias("found"))
+    exact = knn_cosine(spark, folder, k).select("question_id", "point_id")
+    approx = knn_approx(spark, folder, k, n_probe, index).select("question_id", "point_id", F.lit(1).alias("found"))
     per_q = exact.join(approx, ["question_id", "point_id"], "left").groupBy("question_id").agg(
         (F.count("found") / F.count(F.lit(1))).cast("double").alias("recall")
     )
@@ -255,7 +268,8 @@ __all__ = [
     "knn_l2",
     "filtered_search",
     "train_ivf_centroids",
-    "ivf_search",
+    "build_index",
+    "index_search",
     "knn_approx",
     "knn_recall_eval",
     "route_queries",

@@ -39,7 +39,7 @@ def ticket_context(spark: SparkSession, folder: str, k: int = 5, dim: int = 64)
     qs = embedding.embed_hashed(
         issues.select("ticket_id", "key", "title", F.concat_ws(" ", "key", "title").alias("q")), "q", "query_vec", dim
     )
-    hits = knn.search(pts, qs, k, dim=dim, query_key="ticket_id")
+    hits = knn.search(pts, qs, k, query_key="ticket_id")
     found = hits.groupBy("ticket_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", F.col("point_id").alias("source"), F.round("score", 4).alias("score")))).alias("sources")
     )

@@ -2,9 +2,8 @@
 
 ``corpus_files`` holds ``file_id, path, modified_at, size_bytes, content``;
 a path can appear several times.  The current version of a path is the row
-with the greatest ``(modified_at, file_id)``, chosen by a partial
-aggregation rather than a window so that a path with many versions costs
-one row per partition.
+with the greatest ``(modified_at, file_id)``.  It is chosen on those columns alone,
+so contents are not sorted or compared.
 """
 
 from __future__ import annotations
@@ -14,7 +13,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import utf8_lenient
 from quarry.operators.collection import pick_per_key
-from quarry.sources.tables import read_table
+from quarry.session import new_work_dir
+from quarry.sources.tables import read_table, staged
 
 
 def last_segment(path) -> Column:
@@ -53,7 +53,19 @@ def current_files(spark: SparkSession, folder: str, prefix: str, where: Column |
     f = store(spark, folder).where(F.col("path").startswith(prefix))
     if where is not None:
         f = f.where(where)
-    return latest_versions(f)
+    return newest_rows(f, "path", ["modified_at", "file_id"])
+
+
+def newest_rows(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """The last row of each key by ``order``, which ends with a unique id.
+
+    The ids of these rows are stored first.  So Spark knows how many there are when it
+    plans the join, and sends them to the wide rows unless they are too many.
+    """
+    row_id = order[-1]
+    ids = rows.groupBy(key).agg(F.max(F.struct(*order)).alias("last")).select(F.col("last")[row_id].alias(row_id))
+    ids = staged(ids, new_work_dir(rows.sparkSession, "newest"))
+    return rows.join(ids, row_id, "left_semi").select(*rows.columns)
 
 
 def with_text(files: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ in a checkpoint folder and can stop and resume at any micro-batch:
   of its chunks; the collection is the chunks of the latest version of each
   path, so a newer version replaces all chunks of an older one.
 * ``slow_call_stream`` — slow calls are de-duplicated on ``call_id`` by the
-  streaming state store, which keeps every reported id however late a copy
-  arrives, and appended exactly once to a Parquet log by the file sink.
+  streaming state store and appended exactly once to a Parquet log by the file
+  sink.  The store forgets an id once the log times are past it by more than the
+  longest delay; copies that come even later are recognised by their log time.
 
 ``run`` starts a query with the ``availableNow`` trigger, which processes
 what is in the folder and stops; a scheduler can run it again later, or use
@@ -33,7 +34,7 @@ from quarry.operators import collection as coll
 from quarry.operators.calls import metric_columns
 from quarry.plans import corpus
 from quarry.sources import files as fs
-from quarry.streaming import upsert_log
+from quarry.streaming.batches import append_batch, batches
 
 DIM = 64
 POINT_ORDER = ["batch_id", "write_id"]
@@ -76,7 +77,7 @@ def point_batch_writer(root: str, dim: int = DIM) -> Callable[[DataFrame, int],
         winners = coll.upsert(batch, dim).select(
             "point_id", "source", "chunk", "ext", "text", "embedding", "write_id", "batch_id"
         )
-        upsert_log.append_batch(winners, root, batch_id)
+        append_batch(winners, root, batch_id)
 
     return apply
 
@@ -88,8 +89,7 @@ def point_write_stream(writes: DataFrame, root: str, checkpoint: str, dim: int =
 
 def points_view(spark: SparkSession, root: str) -> DataFrame:
     """The collection kept by ``point_write_stream``."""
-    cur = upsert_log.read_current(spark, root, "point_id", POINT_ORDER, POINT_LOG_SCHEMA)
-    return cur.select(*coll.POINT_COLUMNS)
+    return coll.pick_per_key(batches(spark, root, POINT_LOG_SCHEMA), "point_id", POINT_ORDER).select(*coll.POINT_COLUMNS)
 
 
 # ---------------------------------------------------------------- knowledge-base files
@@ -100,16 +100,13 @@ def ingest_batch_writer(root: str, dim: int = DIM, model: Callable | None = None
         visible = batch.where(F.col("path").startswith("kb/") & ~fs.last_segment(F.col("path")).rlike("^[._]"))
         latest = fs.latest_versions(visible)
         files = fs.with_text(latest.withColumn("ext", fs.extension(F.col("path"))))
-        per_file = corpus.file_chunks(files).join(latest.select("path", "modified_at", "file_id"), "path")
-        chunks = corpus.embedded(corpus.chunk_rows(per_file), dim, model)
-        grouped = chunks.groupBy("source").agg(
-            F.collect_list(F.struct("point_id", "chunk", "text", "embedding")).alias("chunks")
-        )
-        versions = per_file.join(grouped, per_file["path"] == grouped["source"], "left").select(
-            "path", "modified_at", "file_id", "ext",
-            F.coalesce(F.col("chunks"), F.array().cast(CHUNKS)).cast(CHUNKS).alias("chunks"),
-        )
-        upsert_log.append_batch(versions, root, batch_id)
+        version = ["path", "ext", "modified_at", "file_id"]
+        pieces = corpus.file_chunks(files, keep=version[2:]).select(*version, F.posexplode_outer("pieces").alias("chunk", "text"))
+        chunks = corpus.embedded(pieces.withColumn("point_id", coll.point_id(F.col("path"), F.col("chunk"))), dim, model)
+        # A version without text counts too: it replaces the chunks of the one before.
+        held = F.when(F.col("chunk").isNotNull(), F.struct("point_id", "chunk", "text", "embedding"))
+        versions = chunks.groupBy(*version).agg(F.collect_list(held).cast(CHUNKS).alias("chunks"))
+        append_batch(versions, root, batch_id)
 
     return apply
 
@@ -121,7 +118,7 @@ def ingest_stream(files: DataFrame, root: str, checkpoint: str, dim: int = DIM,
 
 def kb_view(spark: SparkSession, root: str) -> DataFrame:
     """The kb collection kept by ``ingest_stream``: chunks of each path's latest version."""
-    cur = upsert_log.read_current(spark, root, "path", VERSION_ORDER, VERSION_LOG_SCHEMA)
+    cur = coll.pick_per_key(batches(spark, root, VERSION_LOG_SCHEMA), "path", VERSION_ORDER)
     out = cur.select("path", "ext", F.explode("chunks").alias("c"))
     return out.select(
         F.col("c.point_id").alias("point_id"),
@@ -136,9 +133,14 @@ def kb_view(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- slow calls
 
 
-def slow_call_stream(calls: DataFrame, log_dir: str, checkpoint: str, slow_ms: int = 2000) -> StreamingQuery:
-    """Append each slow call's metrics to the Parquet log at ``log_dir`` exactly once."""
-    slow = calls.select(*metric_columns()).where(F.col("latency_ms") >= slow_ms).dropDuplicates(["call_id"])
+def slow_call_stream(calls: DataFrame, log_dir: str, checkpoint: str, slow_ms: int = 2000, longest_delay: str = "7 days") -> StreamingQuery:
+    """Append each slow call's metrics to the Parquet log at ``log_dir`` exactly once.
+
+    Records may arrive ``longest_delay`` behind the latest ``logged_at`` seen; a record further
+    behind is taken for a copy.
+    """
+    slow = calls.select(*metric_columns(), "logged_at").where(F.col("latency_ms") >= slow_ms)
+    slow = slow.withWatermark("logged_at", longest_delay).dropDuplicatesWithinWatermark(["call_id"]).drop("logged_at")
     return run(slow.writeStream.format("parquet").option("path", log_dir).outputMode("append"), checkpoint)
 
 

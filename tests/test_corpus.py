@@ -44,17 +44,17 @@ def _python_chunks(files: pd.DataFrame) -> set:
 def test_ingest_corpus_rows(spark, sf_small, tmp_path):
     files = pd.read_parquet(os.path.join(sf_small, "corpus_files.parquet"))
     want = _python_chunks(files)
-    got_df = corpus.ingest_corpus(spark, sf_small, root=str(tmp_path / "kb"))
+    got_df = corpus.ingest_corpus(spark, sf_small, out=str(tmp_path / "kb"))
     got = got_df.toPandas()
     assert set(map(tuple, got[["point_id", "source", "chunk", "ext", "text"]].itertuples(index=False))) == want
     assert got["point_id"].is_unique
     assert (got["embedding"].map(len) == corpus.DIM).all()
-    again = corpus.ingest_corpus(spark, sf_small, root=str(tmp_path / "kb")).toPandas()
+    again = corpus.ingest_corpus(spark, sf_small, out=str(tmp_path / "kb")).toPandas()
     a = got.sort_values("point_id").reset_index(drop=True)
     b = again.sort_values("point_id").reset_index(drop=True)
     assert a[["point_id", "text"]].equals(b[["point_id", "text"]])
     assert all(np.array_equal(x, y) for x, y in zip(a["embedding"], b["embedding"]))
-    summary = spark.read.parquet(str(tmp_path / "kb" / "_reports" / "summary")).toPandas()
+    summary = spark.read.parquet(str(next((tmp_path / "kb").glob("*/summary")))).toPandas()
     assert summary["chunks"].sum() == len(want)
 
 

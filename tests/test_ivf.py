@@ -50,9 +50,9 @@ def test_approx_recall_and_exact_scores(spark, sf_small):
     assert abs(rec[None] - np.mean([v for q, v in rec.items() if q is not None])) < 1e-12
 
 
-def test_all_probes_is_exact(spark, sf_small):
-    pts = retrieval.points_table(spark, sf_small)
-    qs = retrieval.question_vectors(spark, sf_small)
+def test_all_probes_of_a_stored_index_are_exact(spark, sf_small, tmp_path):
+    index = str(tmp_path / "index")
+    retrieval.build_index(retrieval.points_table(spark, sf_small), index)
     exact = sorted((r.question_id, r.rank, r.point_id) for r in retrieval.knn_cosine(spark, sf_small).collect())
-    full = sorted((r.question_id, r.rank, r.point_id) for r in retrieval.ivf_search(pts, qs, 10, n_probe=16).collect())
+    full = sorted((r.question_id, r.rank, r.point_id) for r in retrieval.knn_approx(spark, sf_small, 10, n_probe=16, index=index).collect())
     assert full == exact

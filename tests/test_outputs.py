@@ -97,20 +97,19 @@ def test_refused_replies_are_kept_apart(spark, tmp_path):
 WRITE = "write_id long, batch_id long, point_id string, source string, chunk int, ext string, text string, embedding array<float>"
 
 
-def test_stored_collection_keeps_versions(spark, tmp_path):
+def test_stored_collection_takes_more_writes(spark, tmp_path):
     vec = [0.5] * 64
     rows = [(1, 1, "p", "s", 0, "", "old", vec), (2, 2, "p", "s", 0, "", "new", vec), (3, 3, "p", "s", 0, "", "bad", vec[:3]), (4, 1, "q", "s", 1, "", "q", vec)]
-    folder, root = _save(spark.createDataFrame(rows, WRITE), tmp_path, "point_writes"), f"{tmp_path}/kb"
-    for _ in range(2):
-        assert {r.point_id: r.text for r in points.upsert_points(spark, folder, root).collect()} == {"p": "new", "q": "q"}
-    assert {r.write_id for r in spark.read.parquet(f"{root}/_refused").collect()} == {3}
-    with pytest.raises(ValueError):
-        points.create_collection(spark, root, 32)
-
-    # A version that was written but never named, as after a crash, changes nothing.
-    spark.range(3).write.parquet(f"{root}/v000003-lost")
-    assert points.open_collection(spark, root)[0].count() == 2
-    assert {r.point_id for r in points.upsert_points(spark, folder, root).collect()} == {"p", "q"}
+    folder = _save(spark.createDataFrame(rows, WRITE), tmp_path / "a", "point_writes")
+    first = points.upsert_points(spark, folder, out=f"{tmp_path}/first").collect()
+    assert {r.point_id: r.text for r in first} == {"p": "new", "q": "q"}
+    assert {r.write_id for r in spark.read.parquet(f"{tmp_path}/first/refused").collect()} == {3}
+    assert [r.asDict() for r in spark.read.parquet(f"{tmp_path}/first/points-info").collect()] == [{"dim": 64, "points": 2, "metric": "cosine"}]
+
+    later = [(5, 1, "p", "s", 0, "", "late", vec), (6, 4, "r", "s", 2, "", "r", vec)]
+    folder = _save(spark.createDataFrame(later, WRITE), tmp_path / "b", "point_writes")
+    second = points.upsert_points(spark, folder, held=spark.read.parquet(f"{tmp_path}/first/points")).collect()
+    assert {r.point_id: r.text for r in second} == {"p": "new", "q": "q", "r": "r"}
 
 
 def test_latest_version_reads_only_wanted_columns(spark, tmp_path):
