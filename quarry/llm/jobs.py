@@ -31,7 +31,8 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document in sequences of at most 2,048 ids."""
-    return packing.pack(read_table(spark, folder, "documents"), default_vocabulary())
+    pieces = packing.pack(read_table(spark, folder, "documents"), default_vocabulary())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,12 +10,13 @@ import re
 LABEL = "data-main"
 
 _LINKS = "".join(f'<li><a href="/{n}">{n} pages</a></li>' for n in ("first", "other", "last"))
-_TEXT = "<h2>A heading</h2><p>Some prose with <a href='/x'>a link</a>, <b>bold</b> and <em>stressed</em> words.</p><p>More <i>prose</i> <span>follows</span> here.<br>And here.</p><ul><li>an item</li><li>one more</li></ul><blockquote><p>Quoted words.</p></blockquote><pre><code>some code</code></pre><figure><img src='i'><figcaption>A caption.</figcaption></figure><table><tr><th>a</th><td>b</td></tr></table><section><h3>Part</h3><p>Words of a part.</p></section><div><p>Words in a box.</p></div><div><div><div><div><p>Words in many boxes.</p></div></div></div></div><ol><li>first</li></ol><dl><dt>term</dt><dd>meaning</dd></dl>"
+_LONG = "It goes on as articles do, with a clause here, another there, and a point in the end."
+_TEXT = "<h2>A heading</h2><p>Some prose with <a href='/x'>a link</a>, <b>bold</b> and <em>stressed</em> words. " + _LONG + "</p><p>" + _LONG + "</p><p>" + _LONG * 4 + "</p><p>More <i>prose</i> <span>follows</span> here.<br>And here.</p><ul><li>an item</li><li>one more</li></ul><blockquote><p>Quoted words.</p></blockquote><pre><code>some code</code></pre><figure><img src='i'><figcaption>A caption.</figcaption></figure><table><tr><th>a</th><td>b</td></tr></table><section><h3>Part</h3><p>Words of a part.</p></section><div><p>Words in a box.</p></div><div><div><div><div><p>Words in many boxes.</p></div></div></div></div><ol><li>first</li></ol><dl><dt>term</dt><dd>meaning</dd></dl>"
 
 #: Containers of main text: tag and attributes.
 _MAIN = [
     ("div", ""), ("section", ""), ("article", ""), ("article", 'class="post"'), ("main", ""), ("main", 'id="main" role="main"'), ("div", 'class="article content"'),
-    ("div", 'id="content"'), ("div", 'class="post entry"'), ("div", 'class="entry-content"'), ("div", 'class="article-body story text"'), ("section", 'class="content body"'),
+    ("article", 'class="message"'), ("div", 'class="page-body"'), ("article", 'class="story widget"'), ("div", 'id="content"'), ("div", 'class="post entry"'), ("div", 'class="entry-content"'), ("div", 'class="article-body story text"'), ("section", 'class="content body"'),
 ]
 #: Surroundings, in the page or inside the container.
 _AROUND = [
@@ -44,7 +45,7 @@ def _made() -> list[str]:
             pages.append(f'<html><head><title>t</title></head><body>{before}<div class="wrapper page container">{main}{after}</div></body></html>')
     # Pages whose prose lies in the body itself.
     prose = re.sub(r"<(h2|p|ul|blockquote|pre|figure|table|section|div|ol|dl)>", r'<\1 data-main="1">', _TEXT)
-    for j in range(len(around)):
+    for j in range(0, len(around), 4):
         pages.append(f"<html><body>{around[j - 1]}{prose}{around[j]}</body></html>")
     return pages
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -37,8 +38,10 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 #: Blocks that end an open paragraph.
 ENDS_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>]*+))*+)>", re.S)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Characters outside links that tell a label, a remark, a paragraph and a longer text apart.
+PROSE = (25, 60, 250)
 _LABEL = re.compile(rf'\b{LABEL}="([01])"')
 
 
@@ -104,24 +107,25 @@ def signs(page: Page) -> list[list[str]]:
     """What speaks for or against each element being content."""
     elements = page.elements
     for i, text in page.runs:
-        n, link = len(text), False
-        while i >= 0:
-            link |= elements[i].tag == "a"
-            elements[i].text += n
-            elements[i].links += n * link
-            i = elements[i].parent
+        elements[i].text += len(text.strip())
+    for e in reversed(elements[1:]):  # children come after their parents
+        if e.tag == "a":
+            e.links = e.text
+        elements[e.parent].text += e.text
+        elements[e.parent].links += e.links
     out = []
     for e in elements:
         names = " ".join("".join(m) for m in _NAME.findall(e.attributes))
         words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
         share = "many" if e.links > 0.5 * e.text > 0 else "few"
+        prose = f"prose {bisect(PROSE, e.text - e.links)}"
         above = elements[e.parent].tag if e.parent >= 0 else ""
-        out.append([f"tag {e.tag}", f"{e.tag} in {above}", f"links {share}", *[f"name {w}" for w in sorted(words)]])
+        out.append([f"tag {e.tag}", f"{e.tag} in {above}", f"links {share}", *([prose] if e.tag not in INLINE else []), *[f"name {w}" for w in sorted(words)]])
     return out
 
 
 #: How often a word of a class or id counts: authors choose them to say what a part is.
-NAMES = 3
+NAMES = 1.5
 
 
 class Model:

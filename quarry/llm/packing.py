@@ -15,7 +15,6 @@ padding.
 from __future__ import annotations
 
 import struct
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +29,9 @@ from quarry.llm.tokens import encoder
 
 WINDOW = 2048
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+#: Bytes of ids that a task returns at a time.
+BATCH = 4 << 20
 
 
 @dataclass
@@ -143,9 +144,8 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, window: int = WINDOW
     """Pack ``doc_id, text`` into sequences of at most ``window`` ids.
 
     Returns a row per piece: ``doc_id``, ``start`` (ids of the document before
-    the piece), ``length``, ``ids_crc32`` (of the piece's ids as little-endian
-    unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset`` in
-    the sequence.  Null text is an empty document, which holds only ``end_id``;
+    the piece), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence
+    and the piece's ``ids`` as little-endian unsigned 32-bit integers.  Null text is an empty document, which holds only ``end_id``;
     rows that share a ``doc_id`` are packed one by one.  Nothing is shuffled:
     sequence ids hold the number of the input partition.
     """
@@ -156,27 +156,31 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, window: int = WINDOW
         packer, words = Packer(window), encoder(vocabulary)
         sequence = TaskContext.get().partitionId() << 36
         rows: list[tuple] = []
+        size = 0
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=[f.split()[0] for f in PIECES.split(", ")])
+            *numbers, ids = zip(*rows)
+            return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in numbers), pa.array(ids, pa.binary())], names=[f.split()[0] for f in PIECES.split(", ")])
 
-        def close(done: Iterator[list[Piece]]) -> None:
-            nonlocal sequence
+        def close(done: Iterator[list[Piece]]) -> Iterator[pa.RecordBatch]:
+            nonlocal sequence, size
             for row in done:
                 offset = 0
                 for p in row:
-                    rows.append((p.doc_id, p.start, len(p), zlib.crc32(p.ids), p.doc_tokens, sequence, offset))
+                    rows.append((p.doc_id, p.start, len(p), p.doc_tokens, sequence, offset, p.ids))
                     offset += len(p)
                 sequence += 1
+                size += 4 * offset
+                if size > BATCH:
+                    yield batch_of(rows)
+                    rows.clear()
+                    size = 0
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = words.encode(text.as_py()) + end
-                close(packer.add(Piece(doc_id, 0, len(ids) // 4, ids)))
-                if len(rows) > 20_000:
-                    yield batch_of(rows)
-                    rows.clear()
-        close(packer.finish())
+                yield from close(packer.add(Piece(doc_id, 0, len(ids) // 4, ids)))
+        yield from close(packer.finish())
         if rows:
             yield batch_of(rows)
 

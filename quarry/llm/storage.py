@@ -10,7 +10,7 @@ from quarry.session import new_work_dir
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def bound_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+def bound_batches(spark: SparkSession, size: int = 4 << 20) -> None:
     """Let Python workers get about ``size`` bytes of rows at a time, unless the
     session sets a bound itself.  Spark's bound by rows says little about texts."""
     if not spark.conf.get(BATCH_BYTES, None):

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import main_text, vector_search
@@ -16,10 +17,33 @@ def test_main_text_leaves_the_surroundings_out():
     assert main_text.extract(page) == "Title & more\nOne two three four\nfive"
 
 
+def _page(article):
+    return f'<body><nav><ul><li><a href="/a">Home</a></li></ul></nav>{article}<footer><p>&copy; 2026 Us.</p></footer></body>'
+
+
+PROSE = [f"Paragraph {w} has some ordinary words, as articles do, and ends here." for w in "one two three four five six seven eight".split()]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("name", ["message", "alert", "notice", "promo", "page-body", "banner", "made-up"])
+def test_articles_stay_whole_whatever_their_class(tag, name):
+    prose = "".join(f"<p>{p}</p>" for p in PROSE)
+    assert main_text.extract(_page(f'<{tag} class="{name}">{prose}</{tag}>')) == "\n".join(PROSE)
+    inner = main_text.extract(_page(f'<article>{prose}<div class="{name}"><p>Inner words.</p></div></article>'))
+    assert inner.startswith("\n".join(PROSE))
+
+
+def test_quotes_in_attributes():
+    prose = "".join(f"<p>{p}</p>" for p in PROSE)
+    page = _page(f"""<article><p title=it's>One.</p>{prose}<p><a href="x"">Two.</a> it's</p></article>""")
+    assert main_text.extract(page) == "\n".join(["One.", *PROSE, "Two. it's"])
+
+
 def test_main_text_of_odd_pages():
     assert main_text.extract(None) == main_text.extract("") == main_text.extract("<nav>Home</nav>") == ""
     assert main_text.extract("<body><p>only a paragraph</p></body>") == "only a paragraph"
     assert main_text.extract("<article>" + "<div>" * 5 + "<p>deep</p>") == "deep"
+    main_text.extract("<article>" + "<font>x " * 8000)  # must not take long
     main_text.extract("<article>" + "<div>" * 3000 + "<p>too deep to tell</p>")  # must not fail
     assert main_text.extract("<article><p>a < b > c</p></article></p></b>") == "a < b > c"
 
