@@ -15,6 +15,7 @@ padding.
 from __future__ import annotations
 
 import struct
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ from quarry.llm.tokens import encoder
 
 WINDOW = 2048
 
-PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 #: Bytes of ids that a task returns at a time.
 BATCH = 4 << 20
 
@@ -140,17 +141,20 @@ def _split(row: list[Piece], size: int) -> tuple[list[Piece], list[Piece]]:
     return out, row[::-1]
 
 
-def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, window: int = WINDOW) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, window: int = WINDOW, keep_ids: bool = False) -> DataFrame:
     """Pack ``doc_id, text`` into sequences of at most ``window`` ids.
 
     Returns a row per piece: ``doc_id``, ``start`` (ids of the document before
-    the piece), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence
-    and the piece's ``ids`` as little-endian unsigned 32-bit integers.  Null text is an empty document, which holds only ``end_id``;
+    the piece), ``length``, ``ids_crc32`` (of the piece's ids as little-endian
+    unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset`` in
+    the sequence; with ``keep_ids`` also the ``ids`` themselves.  Null text is an empty document, which holds only ``end_id``;
     rows that share a ``doc_id`` are packed one by one.  Nothing is shuffled:
     sequence ids hold the number of the input partition.
     """
     bound_batches(docs.sparkSession)
     end = struct.pack("<I", end_id)
+    schema = PIECES + ", ids binary" * keep_ids
+    names = [f.split()[0] for f in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, words = Packer(window), encoder(vocabulary)
@@ -159,15 +163,15 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, window: int = WINDOW
         size = 0
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            *numbers, ids = zip(*rows)
-            return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in numbers), pa.array(ids, pa.binary())], names=[f.split()[0] for f in PIECES.split(", ")])
+            columns = [pa.array(c, pa.binary() if i == len(names) - 1 and keep_ids else pa.int64()) for i, c in enumerate(zip(*rows))]
+            return pa.RecordBatch.from_arrays(columns, names=names)
 
         def close(done: Iterator[list[Piece]]) -> Iterator[pa.RecordBatch]:
             nonlocal sequence, size
             for row in done:
                 offset = 0
                 for p in row:
-                    rows.append((p.doc_id, p.start, len(p), p.doc_tokens, sequence, offset, p.ids))
+                    rows.append((p.doc_id, p.start, len(p), zlib.crc32(p.ids), p.doc_tokens, sequence, offset, *[p.ids] * keep_ids))
                     offset += len(p)
                 sequence += 1
                 size += 4 * offset
@@ -184,4 +188,4 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, window: int = WINDOW
         if rows:
             yield batch_of(rows)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
