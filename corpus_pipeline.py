@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, as a row of stages.
 
 Each stage takes (spark, docs, folder) and returns the documents that go on;
-its result is written and read again before the next stage starts.
+its result is written and read again before the next stage starts.  The last one
+returns the token ids of every sequence, ready for training.
+
+Null and empty texts fail the quality rules.  Null languages and sources are groups of
+their own, other columns pass through until the packing, and an empty table gives none.
 """
 
 from __future__ import annotations
@@ -35,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every piece of the mix in its sequence."""
-    return packing.pack(docs, default_vocabulary())
+    """Every piece of the mix in its sequence, with its token ids."""
+    return packing.pack(docs, default_vocabulary(), keep_ids=True)
 
 
 STAGES = [
