@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from quarry.functions.text import WS
+
 # Built-in rules for secrets and personal data in free text, in the order
 # they are reported: name -> pattern.
 TEXT_RULES = {
@@ -14,6 +16,14 @@ TEXT_RULES = {
     "token": r"(?i)token\s*=\s*.+",
 }
 
+# Secrets that can be revoked: name -> pattern, whose last group is the secret itself.
+SECRET_RULES = {
+    "api_key": r"(sk-[A-Za-z0-9]{10,})",
+    "cloud_key": r"(AKIA[0-9A-Z]{16})",
+    "password": rf"""(?iu)password{WS}*={WS}*["']?([^{WS[1:-1]}<"'\\]+)""",
+    "token": rf"""(?iu)token{WS}*={WS}*["']?([^{WS[1:-1]}<"'\\]+)""",
+}
+
 # Case-sensitive literal terms that also mark a document as sensitive.
 LITERAL_TERMS = ["CONFIDENTIAL", "internal only"]
 

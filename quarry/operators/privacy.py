@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import starmap
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from quarry.functions.rules import (
     PY_FLAGS,
     SCREEN_MIN_LEN,
     SCREEN_RULES,
+    SECRET_RULES,
     TEXT_RULES,
 )
 from quarry.functions.text import col_or_name
@@ -65,6 +67,24 @@ def sensitive_audit(df: DataFrame) -> DataFrame:
     )
 
 
+def secret_places(texts: DataFrame) -> DataFrame:
+    """Where each secret stands: distinct ``rule, fingerprint, store, place`` of ``store, place, text``.
+
+    The fingerprint is the SHA-256 of the secret, which itself is never returned.
+    """
+    def found(rule: str, pattern: str) -> Column:
+        secrets = F.regexp_extract_all("text", F.lit(pattern), F.lit(1))
+        return F.transform(secrets, lambda s: F.struct(F.lit(rule).alias("rule"), F.sha2(s, 256).alias("fingerprint")))
+
+    rows = texts.select("store", "place", F.explode(F.array_distinct(F.concat(*starmap(found, SECRET_RULES.items())))).alias("s"))
+    return rows.select("s.rule", "s.fingerprint", "store", "place").distinct()
+
+
+def exposure(places: DataFrame) -> DataFrame:
+    """Per secret, the stores that hold it and in how many places."""
+    return places.groupBy("rule", "fingerprint").agg(F.array_sort(F.collect_set("store")).alias("stores"), F.count("*").alias("places"))
+
+
 def blank_out(text: str, patterns: list[re.Pattern], word: str = "SENSITIVE") -> tuple[str, int]:
     """``text`` with each unbroken run of matched characters replaced by ``word``, and their number.
 

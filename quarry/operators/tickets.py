@@ -1,4 +1,4 @@
-"""Tracker issues: link keys, flattened issue rows and indexable sections.
+"""Tracker issues: link keys, flattened issue rows, indexable sections and plan documents.
 
 Fields come out of the stored API payload with one ``from_json`` pass; only
 the rich-text description tree, whose depth is unbounded, is flattened by a
@@ -98,3 +98,24 @@ def sections(issues: DataFrame) -> DataFrame:
         F.col("d.section").alias("section"),
         F.col("d.text").alias("text"),
     )
+
+
+NEXT_STEPS = """## Next Steps
+1. Check the spec against the retrieved context and settle open questions.
+2. Break the work into small changes, each with a test.
+3. Make the changes on the branch and ask for a review."""
+
+
+def plans(issues: DataFrame) -> DataFrame:
+    """The plan document of each issue, from its ``title``, ``description`` and ``sources``, nearest first."""
+    spec = F.concat("title", F.lit("\n\n"), "description")
+    nearest = F.regexp_extract(F.get("sources", F.lit(0)), "^jira://([^#]*)#", 1)
+    rows = issues.select("key", spec.alias("spec"), "sources", F.coalesce(nearest, F.lit("TASK")).alias("plan_key"))
+    head = F.array(F.concat(F.lit("# Plan for "), "plan_key"), F.lit(""), F.lit("## Spec"), F.col("spec"), F.lit(""), F.lit("## Retrieved Context"))
+    listed = F.transform("sources", lambda s: F.concat(F.lit("- "), s))
+    return rows.select(
+        "*",
+        F.concat(F.lit("auto/"), "plan_key").alias("branch"),
+        F.concat(F.lit("docs/jira/"), "plan_key", F.lit("-plan.md")).alias("path"),
+        F.array_join(F.concat(head, listed, F.array(F.lit(""), F.lit(NEXT_STEPS))), "\n").alias("content"),
+    )

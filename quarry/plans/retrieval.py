@@ -212,6 +212,22 @@ def cited_context(spark: SparkSession, folder: str) -> DataFrame:
     return context.cited(qs.select("question_id"), hits)
 
 
+def source_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each indexed source contributes to answers, also if no question needs it.
+
+    ``used_points`` and ``questions`` count the points and questions of its hits, each once.
+    """
+    _, hits, pts = reranked_hits(spark, folder)
+    asked = read_table(spark, folder, "questions").select("question_id", "asked_at")
+    used = hits.select("question_id", "point_id", "source").join(asked, "question_id").groupBy("source").agg(
+        F.count_distinct("point_id").alias("used_points"), F.count_distinct("question_id").alias("questions"), F.max("asked_at").alias("last_used")
+    )
+    held = pts.groupBy("source").agg(F.count("*").alias("points"))
+    return held.join(used, "source", "left").select(
+        "source", "points", F.coalesce("used_points", F.lit(0)).alias("used_points"), F.coalesce("questions", F.lit(0)).alias("questions"), "last_used"
+    )
+
+
 def generate(spark: SparkSession, folder: str, providers: list[Provider] = DEFAULT_PROVIDERS) -> DataFrame:
     """Complete every question's prompt with the first provider that gives a non-empty reply."""
     done = render_prompts(spark, folder).withColumn("_c", complete_col(F.col("prompt"), providers))
@@ -279,5 +295,6 @@ __all__ = [
     "token_set_ratio",
     "hybrid_rerank",
     "cited_context",
+    "source_usage",
     "urstrip",
 ]
