@@ -54,6 +54,10 @@ def luhn(number: Column) -> Column:
     return F.aggregate(F.split(F.reverse(number), ""), start, step, lambda a: a["sum"] % 10 == 0)
 
 
+def luhn_of_digits(text: Column) -> Column:
+    return luhn(digits(text))
+
+
 def account(text: Column) -> Column:
     """Whether an international account number leaves 1 by 97: its first four
     characters go to the end, and letters count from A = 10."""
@@ -94,8 +98,16 @@ BASE = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _between(9, 15), hint="+"),
 )
 
+_CARD = r"(?:(?:[0-9]{4}[\x20-]){3}[0-9]{4}|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{5}|[0-9]{13,19})"
+#: A card number next to another short number, such as a list number, a check number or a
+#: month.  The pattern of cards takes both as one number, whose sum is then wrong.
+_CARD_AND_NUMBER = rf"(?<=(?:^|[^0-9])[0-9]{{1,3}}[\x20-]){_CARD}(?![\x20-]?[0-9])|(?<![0-9])(?<![0-9][\x20-]){_CARD}(?=[\x20-][0-9]{{1,3}}(?![0-9]))"
+
 #: Kinds that add to the base.
 MORE = (
+    Kind("key", r"(?<![A-Za-z0-9])(?:sk-[A-Za-z0-9]{10,}+|AKIA[0-9A-Z]{16}(?![0-9A-Z]))", lambda m: F.lit(True)),
+    Kind("secret", r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])[A-Za-z0-9_]{16,}+", lambda m: F.lit(True), 0.4, "", r"(?i)\b(token|secret|password|credentials|(api|access|private)[ _-]?key)\b", r"(?i)\b(commit|checksum|revision|digest)\b"),
+    Kind("card_and_number", _CARD_AND_NUMBER, luhn_of_digits),
     Kind("iban", _account_pattern(), account),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(000|666|9)|-00-|-0000$"), 0.4, "-", r"(?i)\b(ssn|social security|tax id)\b", r"(?i)\b(part|model|order|item)\b"),
 )
@@ -209,12 +221,12 @@ def _masked(text: Column, kind: Kind) -> Column:
 def mask(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
     """Replace each confirmed span of ``text`` by its kind in angle brackets.
 
-    Kinds are masked one after another, phone numbers before card numbers, as
-    both can claim the same digits.  ``n_chars`` follows the new text; all
+    Kinds are masked one after another: first keys and secrets, which can hold
+    other kinds, then phone numbers, whose digits card numbers can claim too.  ``n_chars`` follows the new text; all
     other columns and all rows stay.
     """
     out = docs
-    for kind in sorted(kinds, key=lambda k: k.name != "phone"):
+    for kind in sorted(kinds, key=lambda k: (k.name not in ("key", "secret"), k.name != "phone")):
         out = out.withColumn("text", _masked(F.col("text"), kind))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
