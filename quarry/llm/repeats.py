@@ -10,6 +10,10 @@ documents decide among themselves, so an edge leaves a task once, however
 many documents hold it; a passage in a third of all documents is no heavier
 than another.  Groups of hash ranges then find the smallest document of each
 edge and answer only those documents that must drop it.
+
+The range of an edge comes from a second hash.  Two different windows are only
+confused if they agree in 64 bits and in their range.  Ranges grow in number with the
+corpus, so chance matches stay rare: about one is expected in 100 TB of text.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import buffers, grams, mix, words_of
+from quarry.llm.words import SECOND, buffers, grams, mix, words_of
 
 WINDOW = 13
 #: Bytes of text that a task handles at a time, and that a hash range stands for.
@@ -73,7 +77,8 @@ def _edges_of(window: int, ranges: int):
                 edges, rows = edges[order], words.doc[at[order]]
                 new = np.concatenate([[True], edges[1:] != edges[:-1]])
                 settled = ids[rows] > ids[rows[new]][np.cumsum(new) - 1]
-                hash_range = ((edges[new] >> np.uint64(_HASH)) * np.uint64(ranges)) >> np.uint64(24)
+                spread = grams(words, window, SECOND)[1][order][new]
+                hash_range = ((spread >> np.uint64(_HASH)) * np.uint64(ranges)) >> np.uint64(24)
                 yield _grouped(hash_range.astype(np.int64), ids, rows[new], edges[new])
                 if settled.any():
                     yield _grouped(_home(ids[rows[settled]], ranges), ids, rows[settled], edges[settled])

@@ -22,6 +22,8 @@ _SLICE = 1 << 20
 _PART = 2 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD1342543DE82EF95)
+#: Another factor for ``grams``, whose hashes are independent of the usual ones.
+SECOND = np.uint64(0xA0761D6478BD642F)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -106,7 +108,7 @@ def words_of(texts: pa.Array) -> Words:
     return Words(len(texts), np.searchsorted(offsets, starts, side="right") - 1, mix(hashes))
 
 
-def grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+def grams(words: Words, n: int, factor: np.uint64 = _BASE) -> tuple[np.ndarray, np.ndarray]:
     """Windows of ``n`` consecutive words of one text: the index of the first
     word of each, and a hash of its word sequence."""
     m = len(words.hash) - n + 1
@@ -114,7 +116,7 @@ def grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     total = np.zeros(m, np.uint64)
     for k in range(n):
-        total *= _BASE
+        total *= factor
         total += words.hash[k : k + m]
     at = np.flatnonzero(words.doc[n - 1 :] == words.doc[:m])
     return at, mix(total[at])
