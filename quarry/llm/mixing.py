@@ -115,12 +115,7 @@ def mix(docs: DataFrame, seed: int = 0, weights: Sequence[float] = WEIGHTS, shar
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: a row for each time that a document is taken, with the
-    columns of ``docs``.  A document taken in part has its first words, joined
-    by single spaces, and ``n_chars`` (if there is such a column) follows."""
-    taken = mix(docs, seed).withColumn("_turn", F.explode(F.expr("sequence(1L, greatest(1L, ceil(taken / greatest(size, 1L))))")))
-    words = F.least(F.col("size"), F.col("taken") - (F.col("_turn") - 1) * F.col("size"))
-    part = F.array_join(F.slice(F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+"), 1, words.cast("int")), " ")
-    rows = taken.where("taken > 0").withColumn("text", F.when(words < F.col("size"), part).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+    columns of ``docs``.  Documents stay whole: the one where the blocks of a source
+    end is taken once more if at least half of it lies in them."""
+    taken = mix(docs.withColumn("_row", F.struct("*")), seed).withColumn("_times", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int"))
+    return taken.where("_times > 0").select("_row", F.explode(F.sequence(F.lit(1), "_times"))).select("_row.*")
