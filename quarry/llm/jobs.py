@@ -45,7 +45,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["rank"] < len(personal_data.BASE))
-    return found.select("doc_id", *[count(k.name) for k in personal_data.BASE], F.sha2(personal_data.listed(base), 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *[count(k.name) for k in personal_data.BASE], F.sha2(personal_data.listed(base), 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:

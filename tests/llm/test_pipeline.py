@@ -25,14 +25,8 @@ def test_packed_ids_hold_whole_documents(spark, texts, tmp_path):
         parts.setdefault(p.doc_id, set()).add((p.start, p.ids, p.doc_tokens))
     library = Tokenizer.from_file(default_vocabulary())
     for doc_id, pieces in parts.items():
-        text = rows[doc_id][1]
-        ids = b"".join(i.to_bytes(4, "little") for i in [*library.encode(text, add_special_tokens=False).ids, 1])
-        for start, data, size in pieces:
-            if 4 * size == len(ids):
-                assert ids[4 * start : 4 * start + len(data)] == data
-            else:  # the mix takes one document of a source in part
-                said = [int.from_bytes(data[i : i + 4], "little") for i in range(0, len(data), 4)]
-                assert library.decode([i for i in said if i != 1]) in text
+        ids = b"".join(i.to_bytes(4, "little") for i in [*library.encode(rows[doc_id][1], add_special_tokens=False).ids, 1])
+        assert all(4 * size == len(ids) and ids[4 * start : 4 * start + len(data)] == data for start, data, size in pieces)
     assert len(parts) > 30 and not {61, 62, 63} & set(parts) and len({0, 60} & set(parts)) <= 1
 
 
