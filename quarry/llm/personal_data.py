@@ -101,7 +101,7 @@ BASE = (
 _CARD = r"(?:(?:[0-9]{4}[\x20-]){3}[0-9]{4}|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{5}|[0-9]{13,19})"
 #: A card number next to another short number, such as a list number, a check number or a
 #: month.  The pattern of cards takes both as one number, whose sum is then wrong.
-_CARD_AND_NUMBER = rf"(?<=(?:^|[^0-9])[0-9]{{1,3}}[\x20-]){_CARD}(?![\x20-]?[0-9])|(?<![0-9])(?<![0-9][\x20-]){_CARD}(?=[\x20-][0-9]{{1,3}}(?![0-9]))"
+_CARD_AND_NUMBER = rf"(?=[0-9])(?:(?<=(?:^|[^0-9])[0-9]{{1,3}}[\x20-]){_CARD}(?![\x20-]?[0-9])|(?<![0-9])(?<![0-9][\x20-]){_CARD}(?=[\x20-][0-9]{{1,3}}(?![0-9])))"
 
 #: Kinds that add to the base.
 MORE = (
