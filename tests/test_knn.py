@@ -53,3 +53,21 @@ def test_search_of_nothing(spark):
     asked = _table(spark, np.ones((2, 5), np.float32), "q", ("question_id", "query_vec", "filter"))
     assert knn.search(held, asked, 3).count() == 0  # a zero vector has no direction
     assert knn.search(held.limit(0), asked, 3).count() == knn.search(held, asked.limit(0), 3).count() == 0
+
+
+def test_only_so_many_copies_are_scored():
+    """Of points with the same vector no more than k can be among the best k: those with the first ids."""
+    points = np.ones((5000, 8), np.float32)
+    points[7] = 2
+    assert knn._few_copies(points, 3).tolist() == [0, 1, 2, 7]
+    query, point, score = knn._nearest(points, np.ones((2, 8), np.float32), 3, "l2", None)
+    assert query.tolist() == [0, 0, 0, 1, 1, 1] and point.tolist() == [0, 1, 2] * 2 and not score.any()
+
+
+def test_close_scores_are_told_apart():
+    """Vectors that differ by less than single precision holds still rank by their exact scores."""
+    points = np.ones((6000, 4))
+    points[:, 0] += np.random.default_rng(1).permutation(6000) * 1e-10
+    for metric in ("cosine", "l2"):
+        _, point, _ = knn._nearest(points, np.array([[2.0, 1, 1, 1]]), 5, metric, None)
+        assert point.tolist() == np.argsort(-points[:, 0])[:5].tolist()
