@@ -86,30 +86,41 @@ def best_matches(questions: DataFrame, searches: DataFrame, least: float = 0.5)
     ``terms, found`` (a word set of ``searches``) and ``score``: the weight of the shared
     words over that of all words of both.  Ties go to the first word set.
 
-    A pair that is similar enough shares more than ``1 - least`` of the question's weight, so
-    it shares one of the rarest words that make up that weight.  Only those are looked up,
-    which leaves out the common words that nearly every search holds.
+    Equal word sets are looked up first.  Any other pair that is similar enough shares at
+    least ``least`` of the weight of either side, which leaves few choices for the two
+    rarest words that it shares.  Only pairs of sets that meet in such a pair of words, or
+    in one word that weighs enough by itself, are compared.
     """
     total = searches.count()
-    held = searches.select(F.col("terms").alias("found"), F.explode("terms").alias("term"))
     weight = F.log(1 + total / F.col("n"))
-    weights = held.groupBy("term").agg(F.count("*").alias("n")).select("term", weight.alias("weight"))
+    weights = searches.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).select("term", weight.alias("weight"))
     unknown = F.lit(math.log(1 + total))
 
-    def weighed(sets: DataFrame, name: str) -> DataFrame:
-        words = sets.select(name, F.explode(name).alias("term")).join(weights, "term", "left")
-        return words.select(name, "term", F.coalesce("weight", unknown).alias("weight"))
-
-    asked = weighed(questions, "terms")
-    rarest = Window.partitionBy("terms").orderBy(F.desc("weight"), "term")
-    asked = asked.withColumn("before", F.coalesce(F.sum("weight").over(rarest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
-    asked = asked.withColumn("all", F.sum("weight").over(Window.partitionBy("terms")))
-    telling = asked.where(F.col("before") <= F.col("all") * (1 - least) + 1e-9)
-    pairs = telling.select("terms", "term", "all").join(held, "term").select("terms", "found", "all").distinct()
-    sizes = weighed(searches.select(F.col("terms").alias("found")), "found").groupBy("found").agg(F.sum("weight").alias("found_all"))
-    shared = pairs.join(sizes, "found").withColumn("term", F.explode(F.array_intersect("terms", "found"))).join(weights, "term")
-    scores = shared.groupBy("terms", "found").agg((F.sum("weight") / (F.first("all") + F.first("found_all") - F.sum("weight"))).alias("score"))
-    return scores.where(F.col("score") >= least - 1e-9).groupBy("terms").agg(F.min_by("found", F.struct(-F.col("score"), "found")).alias("found"), F.max("score").alias("score"))
+    def keyed(sets: DataFrame, name: str) -> DataFrame:
+        """Each set with its words from rare to common, once per pair of words it may meet another in."""
+        words = sets.select(F.col("terms").alias(name), F.explode("terms").alias("term")).join(weights, "term", "left")
+        words = words.withColumn("weight", F.coalesce("weight", unknown))
+        rarest = Window.partitionBy(name).orderBy(F.desc("weight"), "term").rowsBetween(Window.unboundedPreceding, -1)
+        words = words.withColumn("before", F.coalesce(F.sum("weight").over(rarest), F.lit(0.0)))
+        rows = words.groupBy(name).agg(F.array_sort(F.collect_list(F.struct("before", "term", "weight"))).alias("words"), F.sum("weight").alias("all"))
+        room, a = F.col("all") * (1 - least) + 1e-9, F.col("a")
+        second = lambda b: F.when(b["before"] == a["before"], a["weight"] >= F.col("all") * least - 1e-9).otherwise((b["before"] > a["before"]) & (b["before"] - a["weight"] <= room))
+        rows = rows.withColumn("a", F.explode("words")).where(a["before"] <= room).withColumn("b", F.explode(F.filter("words", second)))
+        return rows.select(name, "words", "all", a["term"].alias("first"), F.col("b.term").alias("second"))
+
+    asked = keyed(questions.join(searches, "terms", "left_anti"), "terms")
+    held = keyed(searches, "found").select("found", "first", "second", F.col("all").alias("found_all"))
+    size = (F.col("found_all") >= F.col("all") * least - 1e-9) & (F.col("all") >= F.col("found_all") * least - 1e-9)
+    pairs = asked.join(held, ["first", "second"]).where(size)
+    pairs = pairs.withColumn("shared", F.filter("words", lambda w: F.array_contains("found", w["term"])))
+    # Sets that share more words meet several times; the meeting in their two rarest counts.
+    rarest = F.coalesce(F.get("shared", F.lit(1)), F.get("shared", F.lit(0)))["term"]
+    pairs = pairs.where((F.get("shared", F.lit(0))["term"] == F.col("first")) & (rarest == F.col("second")))
+    shared = F.aggregate("shared", F.lit(0.0), lambda sum_, w: sum_ + w["weight"])
+    scores = pairs.select("terms", "found", (shared / (F.col("all") + F.col("found_all") - shared)).alias("score")).where(F.col("score") >= least - 1e-9)
+    best = scores.groupBy("terms").agg(F.min_by("found", F.struct(-F.col("score"), "found")).alias("found"), F.max("score").alias("score"))
+    same = questions.join(searches, "terms", "left_semi").where(F.size("terms") > 0)
+    return best.unionByName(same.select("terms", F.col("terms").alias("found"), F.lit(1.0).alias("score")))
 
 
 def snippets(results: Column, count: int = 3, width: int = 1000) -> Column:

@@ -70,6 +70,14 @@ def test_matches_equal_comparison_of_all_pairs(spark):
     assert {tuple(r.terms): r.score for r in ops.best_matches(df(asked), df(held)).collect()} == want
 
 
+def test_one_rare_word_can_decide_a_match(spark):
+    """A single shared word is enough if it weighs half of both sets; common words alone are not."""
+    held = [["alpha", "the"], ["beta", "the"], *[[f"w{i}", "of", "the"] for i in range(30)]]
+    df = lambda sets: spark.createDataFrame([(s,) for s in sets], "terms array<string>")
+    got = ops.best_matches(df([["alpha"], ["of", "the"], ["beta", "the"], ["none"]]), df(held)).collect()
+    assert {tuple(r.terms): r.found for r in got} == {("alpha",): ["alpha", "the"], ("beta", "the"): ["beta", "the"]}
+
+
 def test_one_draft_per_topic_holds_all_keywords(spark, folder):
     got = {r.topic: r for r in searches.blog_drafts(spark, folder).collect()}
     assert set(got) == {"sea cables DEEP", "night trains"}
