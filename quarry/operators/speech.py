@@ -20,6 +20,8 @@ from quarry.operators.ordered import PLACE, in_ranges
 
 MAX_OVERLAP = 12
 NO_SPEECH_MAX = 0.75
+#: A task reads ranges of at most two to the power of this many segments, one at a time.
+RANGE_BITS = 15
 
 Words = list[str]
 
@@ -52,7 +54,8 @@ def _entries(rows: DataFrame) -> dict[int, Words]:
         known = dict(entries)
 
         def leave(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-            *_, (_, _, _, last) = _read(pdf, known.get(key[0], []))
+            for _, _, _, last in _read(pdf, known.get(key[0], [])):
+                pass
             return pd.DataFrame({"_range": [key[0]], "words": [last]})
 
         wanted = rows.sparkSession.createDataFrame([(r,) for r in again], "_range long")
@@ -78,6 +81,7 @@ def kept_pieces(segments: DataFrame) -> DataFrame:
     said = one_per_segment(segments).withColumn("text", squash(null_as_empty(F.col("text"))))
     said = said.where((F.col("text") != "") & (F.coalesce("no_speech_prob", F.lit(0.0)) <= NO_SPEECH_MAX))
     rows = in_ranges(said.select("media_id", "seq", "segment_id", "t0", "t1", "text"), ["media_id"], ["seq", "segment_id"])
+    rows = rows.withColumn("_range", F.shiftright("_at", RANGE_BITS))
     entries = _entries(rows.select("media_id", "text", *PLACE))
 
     def read(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:

@@ -112,6 +112,17 @@ def test_overlap_is_removed_across_ranges(spark):
     assert speech.kept_pieces(df).where(squash(F.col("piece")) == "").count() == 0
 
 
+def test_a_task_reads_few_segments_at_a_time(spark, monkeypatch):
+    """However long a recording is, and with the same text as when it is read in one go."""
+    rows = [(i, 1, i, float(i), i + 1.0, f"w{i} w{i + 1} w{i + 2}", None) for i in range(300)]
+    df = spark.createDataFrame(rows, SEGMENTS)
+    sizes, entries = [], speech._entries
+    monkeypatch.setattr(speech, "RANGE_BITS", 4)
+    monkeypatch.setattr(speech, "_entries", lambda ranged: sizes.extend(r["count"] for r in ranged.groupBy("_range").count().collect()) or entries(ranged))
+    assert transcripts.stitch_segments(df).first().script == " ".join(f"w{i}" for i in range(302))
+    assert sum(sizes) == 300 and max(sizes) <= 16
+
+
 def test_cues_follow_the_ranges_kept(spark):
     """Worked by hand: 10 to 20 s and 15 to 200 s of the video are played one after the other."""
     rows = [(1, 5, 0, 0.0, 9.0, "cut", 0.0), (2, 5, 1, 12.0, 18.0, " both ", None), (3, 5, 2, 190.0, 900.0, "end", 0.9), (4, 5, 3, 18.0, 16.0, "backwards", 0.0), (5, 5, 4, 15.0, 16.0, None, 0.0), (6, 6, 0, 0.0, 1.0, "no plan", 0.0)]
