@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +42,15 @@ def note_chunks(spark: SparkSession, folder: str, target: int = 800) -> DataFram
     )
 
 
-def note_to_kb(spark: SparkSession, folder: str, held: DataFrame | None = None, out: str | None = None, model: Callable | None = None) -> DataFrame:
-    """Embed the note chunks and store them as a new collection in ``out`` (a new work folder if not given).
+def note_to_kb(spark: SparkSession, folder: str, held: DataFrame | None = None, out: str | None = None, model: Callable | None = None, root: str | None = None) -> DataFrame:
+    """Embed the note chunks and store them as a new collection in ``out``.
 
+    If ``out`` is not given, it is a new folder under ``root``, or else a new work folder.
     ``held`` is an earlier collection; its points stay unless this run has newer ones.
     Point ids depend only on the note and chunk position.
     """
     pts = corpus.embedded(note_chunks(spark, folder), DIM, model).drop("reject_reason")
     if held is not None:
         pts = held.join(pts.select("point_id"), "point_id", "left_anti").unionByName(pts)
-    return write_points(pts, out or new_work_dir(spark, "collections/notes"))
+    out = out or (f"{root}/{uuid.uuid4().hex}" if root else new_work_dir(spark, "collections/notes"))
+    return write_points(pts, out)
