@@ -71,3 +71,15 @@ def test_close_scores_are_told_apart():
     for metric in ("cosine", "l2"):
         _, point, _ = knn._nearest(points, np.array([[2.0, 1, 1, 1]]), 5, metric, None)
         assert point.tolist() == np.argsort(-points[:, 0])[:5].tolist()
+
+
+@pytest.mark.parametrize("metric", ["cosine", "l2"])
+def test_queries_that_find_nothing_in_a_tile_keep_their_places(monkeypatch, metric):
+    monkeypatch.setattr(knn, "ROWS", 7)
+    monkeypatch.setattr(knn, "COLUMNS", 16)
+    rnd = np.random.default_rng(5)
+    points, queries = rnd.standard_normal((500, 6)), rnd.standard_normal((30, 6))
+    scores = queries @ points.T / np.linalg.norm(points, axis=1) if metric == "cosine" else -((queries[:, None] - points) ** 2).sum(axis=2)
+    query, point, _ = knn._nearest(points, queries, 4, metric, None)
+    assert query.tolist() == np.repeat(np.arange(30), 4).tolist()
+    assert point.reshape(30, 4).tolist() == np.argsort(-scores, axis=1)[:, :4].tolist()
