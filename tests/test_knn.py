@@ -1,6 +1,7 @@
 """Vector search against plain comparison of all pairs, over several blocks and groups."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.operators import knn
@@ -83,3 +84,14 @@ def test_queries_that_find_nothing_in_a_tile_keep_their_places(monkeypatch, metr
     query, point, _ = knn._nearest(points, queries, 4, metric, None)
     assert query.tolist() == np.repeat(np.arange(30), 4).tolist()
     assert point.reshape(30, 4).tolist() == np.argsort(-scores, axis=1)[:, :4].tolist()
+
+
+def test_payloads_are_read_once_for_all_filters(monkeypatch):
+    payloads = [{"team": "a"}, {"team": "b", "lang": "en"}, None, {"team": "a", "lang": "en"}, {"team": None}]
+    column = pa.array([p and list(p.items()) for p in payloads], pa.map_(pa.string(), pa.string()))
+    read, lookup = [], knn.pc.map_lookup
+    monkeypatch.setattr(knn.pc, "map_lookup", lambda held, key, which: read.append(key.as_py()) or lookup(held, key, which))
+    matching = knn._matching(pa.table({"payload": pa.chunked_array([column])}))
+    found = [matching(frozenset(f.items())).tolist() for f in ({}, {"team": "a"}, {"team": "a", "lang": "en"}, {"team": "c"}, {"team": None})]
+    assert found == [[0, 1, 2, 3, 4], [0, 3], [3], [], [2, 4]]
+    assert sorted(read) == ["lang", "team"]
