@@ -1,7 +1,11 @@
 """IVF centres against a NumPy k-means, and approximate search against exact search."""
 
+import time
+
 import numpy as np
+from pyspark.sql import functions as F
 
+from quarry.functions.vectors import unit
 from quarry.plans import retrieval
 
 
@@ -56,3 +60,12 @@ def test_all_probes_of_a_stored_index_are_exact(spark, sf_small, tmp_path):
     exact = sorted((r.question_id, r.rank, r.point_id) for r in retrieval.knn_cosine(spark, sf_small).collect())
     full = sorted((r.question_id, r.rank, r.point_id) for r in retrieval.knn_approx(spark, sf_small, 10, n_probe=16, index=index).collect())
     assert full == exact
+
+
+def test_long_vectors_are_scaled_in_one_pass(spark):
+    """The norm is worked out once, not once per value."""
+    start = time.monotonic()
+    vectors = spark.range(1, 3).select(F.transform(F.sequence(F.lit(1), F.lit(30_000)), lambda x: x % 2 * F.col("id")).alias("v"))
+    rows = vectors.select(unit("v").alias("u")).select(F.array_distinct("u").alias("u")).collect()
+    assert all(np.allclose(r.u, [15_000**-0.5, 0]) for r in rows)
+    assert time.monotonic() - start < 20

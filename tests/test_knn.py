@@ -95,3 +95,11 @@ def test_payloads_are_read_once_for_all_filters(monkeypatch):
     found = [matching(frozenset(f.items())).tolist() for f in ({}, {"team": "a"}, {"team": "a", "lang": "en"}, {"team": "c"}, {"team": None})]
     assert found == [[0, 1, 2, 3, 4], [0, 3], [3], [], [2, 4]]
     assert sorted(read) == ["lang", "team"]
+
+
+def test_cells_give_tasks_without_more_groups(monkeypatch):
+    """Every group of queries takes a copy of the points."""
+    monkeypatch.setattr(knn, "WORTH", 10)
+    assert knn._deal(40, 1, 7, cores=8) == (1, 24)
+    assert knn._deal(40, 16, 7, cores=8) == (1, 2)
+    assert knn._deal(400, 16, 70, cores=8) == (10, 10)
